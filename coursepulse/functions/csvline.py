@@ -67,6 +67,11 @@ def field(tokens: Column, position: int) -> Column:
     return unquote(F.get(tokens, position))
 
 
+def field_values(tokens: Column) -> Column:
+    """array<string> of field values (quotes removed, NULL for unquoted empty)."""
+    return F.transform(tokens, unquote)
+
+
 def integer_not_number(value: Column) -> Column:
     """A non-NULL field whose trimmed text is not a base-10 integer."""
     return value.isNotNull() & ~F.trim(value).rlike(INTEGER_TEXT)
@@ -92,24 +97,38 @@ def too_long(value: Column) -> Column:
     return F.coalesce(F.length(value) > F.lit(MAX_TEXT_LENGTH), F.lit(False))
 
 
+def at_positions(values: Column, positions: list[int]) -> Column:
+    """The elements of ``values`` at the given 0-based positions."""
+    wanted = F.array(*[F.lit(i) for i in positions])
+    return F.filter(values, lambda _, i: F.array_contains(wanted, i))
+
+
+def bad_value(value: Column, is_integer: Column) -> Column:
+    """A value that would abort a typed load of its column."""
+    return too_long(value) | (is_integer & (integer_not_number(value) | integer_out_of_range(value)))
+
+
+def bad_positions(values: Column, integer_positions: list[int]) -> Column:
+    """array<int> of the 0-based positions whose value would abort a typed load."""
+    wanted = F.array(*[F.lit(i) for i in integer_positions])
+    marked = F.transform(values, lambda v, i: F.when(bad_value(v, F.array_contains(wanted, i)), i))
+    return F.filter(marked, lambda p: p.isNotNull())
+
+
 def first_reason(
     n_fields: Column,
     expected_fields: int,
-    values: list[Column],
-    integer_positions: list[int],
+    values: Column,
+    integer_values: Column,
 ) -> Column:
-    """The first load rule a data line breaks, or NULL for a good line."""
-    not_int = F.lit(False)
-    out_of_range = F.lit(False)
-    for i in integer_positions:
-        not_int = not_int | integer_not_number(values[i])
-        out_of_range = out_of_range | integer_out_of_range(values[i])
-    long_text = F.lit(False)
-    for v in values:
-        long_text = long_text | too_long(v)
+    """The first load rule a data line breaks, or NULL for a good line.
+
+    ``values`` holds all field values, ``integer_values`` those of the
+    integer columns.
+    """
     return (
         F.when(n_fields != F.lit(expected_fields), F.lit(REASON_FIELD_COUNT))
-        .when(not_int, F.lit(REASON_NOT_INTEGER))
-        .when(out_of_range, F.lit(REASON_OUT_OF_RANGE))
-        .when(long_text, F.lit(REASON_TOO_LONG))
+        .when(F.exists(integer_values, integer_not_number), F.lit(REASON_NOT_INTEGER))
+        .when(F.exists(integer_values, integer_out_of_range), F.lit(REASON_OUT_OF_RANGE))
+        .when(F.exists(values, too_long), F.lit(REASON_TOO_LONG))
     )

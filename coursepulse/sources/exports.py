@@ -10,7 +10,7 @@ quarantining load that sets bad lines aside, and the department loads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions import csvline
@@ -25,43 +25,62 @@ REASON_NULL_ID = "null_id"
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after each file's header that are not blank."""
-    return lines.where((F.col("line_no") != F.lit(HEADER_LINE_NO)) & ~csvline.is_blank(F.col("line")))
+    return lines.where(_is_data_line())
 
 
-def _tokenize(lines: DataFrame) -> DataFrame:
+def _is_data_line() -> Column:
+    return (F.col("line_no") != F.lit(HEADER_LINE_NO)) & ~csvline.is_blank(F.col("line"))
+
+
+def tokenize(lines: DataFrame, only_data: bool = True) -> DataFrame:
+    """Lines with their raw fields (``_tokens``) and field count (``_n_fields``, -1 if unsplittable)."""
+    source = data_lines(lines) if only_data else lines
     tokens = csvline.split_fields(F.col("line"))
-    return data_lines(lines).select(*LINE_KEYS, "line", tokens.alias("_tokens")).select(
+    return source.select(*LINE_KEYS, "line", _is_data_line().alias("is_data"), tokens.alias("_tokens")).select(
         *LINE_KEYS,
         "line",
+        "is_data",
         "_tokens",
         csvline.field_count(F.col("line"), F.col("_tokens")).alias("_n_fields"),
     )
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its first failing rule (``reason``) and typed columns.
+def classify_log_lines(lines: DataFrame, only_data: bool = True) -> DataFrame:
+    """Lines with ``is_data``, their first failing rule (``reason``) and typed columns.
 
-    Columns: file_name, file_modified, line_no, line, reason, then the 22 log
-    columns (integers read from trimmed text, text unchanged).  The typed
-    columns are only meaningful where ``reason`` is NULL.
+    Columns: file_name, file_modified, line_no, line, is_data, reason, then the
+    22 log columns (integers read from trimmed text, text unchanged).  The
+    typed columns are only meaningful where ``reason`` is NULL; ``reason`` is
+    NULL for header and blank lines.  With ``only_data`` the header and blank
+    lines are dropped first.
     """
-    tok = _tokenize(lines)
+    tok = tokenize(lines, only_data)
     n_columns = len(LOG_COLUMN_NAMES)
-    values = [csvline.field(F.col("_tokens"), i) for i in range(n_columns)]
+    int_positions = [LOG_COLUMN_NAMES.index(c) for c in INTEGER_LOG_COLUMNS]
     staged = tok.select(
         *LINE_KEYS,
         "line",
+        "is_data",
         "_n_fields",
-        *[v.alias(f"_f{i}") for i, v in enumerate(values)],
+        csvline.field_values(F.col("_tokens")).alias("_values"),
+    )
+    values = F.col("_values")
+    reason = F.when(
+        F.col("is_data"),
+        csvline.first_reason(
+            F.col("_n_fields"), n_columns, values, csvline.at_positions(values, int_positions)
+        ),
     )
-    raw = [F.col(f"_f{i}") for i in range(n_columns)]
-    int_positions = [LOG_COLUMN_NAMES.index(c) for c in INTEGER_LOG_COLUMNS]
-    reason = csvline.first_reason(F.col("_n_fields"), n_columns, raw, int_positions)
     typed = [
-        (csvline.integer_value(raw[i]) if i in int_positions else raw[i]).alias(name)
+        (csvline.integer_value(F.get(values, i)) if i in int_positions else F.get(values, i)).alias(name)
         for i, name in enumerate(LOG_COLUMN_NAMES)
     ]
-    return staged.select(*LINE_KEYS, "line", reason.alias("reason"), *typed)
+    return staged.select(*LINE_KEYS, "line", "is_data", reason.alias("reason"), *typed)
+
+
+def parse_log_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its first failing rule (``reason``) and typed columns."""
+    return classify_log_lines(lines, only_data=True)
 
 
 def good_log_rows(lines: DataFrame) -> DataFrame:
@@ -99,7 +118,7 @@ def parse_department_lines(lines: DataFrame) -> DataFrame:
 
     Columns: file_name, file_modified, line_no, line, reason, id, name.
     """
-    tok = _tokenize(lines)
+    tok = tokenize(lines)
     staged = tok.select(
         *LINE_KEYS,
         "line",
@@ -149,7 +168,7 @@ def department_key_candidates(lines: DataFrame) -> DataFrame:
 
     Lines with any number of fields count; an empty first field gives a NULL id.
     """
-    tok = _tokenize(lines)
+    tok = tokenize(lines)
     first = csvline.field(F.col("_tokens"), 0)
     staged = tok.select(first.alias("_id"))
     raw = F.col("_id")
