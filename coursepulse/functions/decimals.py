@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits, optional point and digits,
 # optional exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# A decimal number whose digits are all zero; any other number that becomes
+# 0.0 as a float has underflowed the float range.
+ZERO_PATTERN = r"^[+-]?0+(\.0+)?([eE][+-]?[0-9]+)?$"
+
+
+def _in_float_range(trimmed: Column, as_float: Column) -> Column:
+    finite = as_float.isNotNull() & ~F.isnan(as_float) & (F.abs(as_float) != F.lit(float("inf")))
+    return finite & ((as_float != F.lit(0.0)) | trimmed.rlike(ZERO_PATTERN))
 
 
 def repair_decimal_comma(col: Column) -> Column:
@@ -28,13 +36,13 @@ def strict_real(col: Column, column_name: str, blank_as_null: bool) -> Column:
 
     NULL stays NULL.  With ``blank_as_null`` the exact empty string becomes
     NULL as well; otherwise it is an error.  The text is trimmed of spaces and
-    must match :data:`DECIMAL_PATTERN` and lie inside the float range.
+    must match :data:`DECIMAL_PATTERN` and lie inside the float range: a value
+    that overflows to infinity or a non-zero value that underflows to zero is
+    an error.
     """
     trimmed = F.trim(col)
     as_float = trimmed.try_cast("float")
-    convertible = trimmed.rlike(DECIMAL_PATTERN) & as_float.isNotNull() & ~F.isnan(as_float) & (
-        F.abs(as_float) != F.lit(float("inf"))
-    )
+    convertible = trimmed.rlike(DECIMAL_PATTERN) & _in_float_range(trimmed, as_float)
     failure = F.raise_error(
         F.concat(
             F.lit(f"cannot convert {column_name} to REAL: '"),
@@ -52,9 +60,7 @@ def convertible_real(col: Column, blank_as_null: bool) -> Column:
     """True where :func:`strict_real` would succeed (NULL and allowed blanks included)."""
     trimmed = F.trim(col)
     as_float = trimmed.try_cast("float")
-    ok = trimmed.rlike(DECIMAL_PATTERN) & as_float.isNotNull() & (
-        F.abs(as_float) != F.lit(float("inf"))
-    )
+    ok = trimmed.rlike(DECIMAL_PATTERN) & _in_float_range(trimmed, as_float)
     ok = col.isNull() | F.coalesce(ok, F.lit(False))
     if blank_as_null:
         ok = ok | (col == F.lit(""))
