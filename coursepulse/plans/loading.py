@@ -267,6 +267,11 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def record_loaded_files(files: DataFrame, manifest_path: str) -> None:
+    """Append loaded files (file_name, file_modified) to the manifest."""
+    files.select("file_name", "file_modified").write.mode("append").parquet(manifest_path)
+
+
 def append_new_exports(
     spark: SparkSession,
     snapshot: DataFrame,
@@ -294,7 +299,7 @@ def append_new_exports(
         base = snapshot.select(*LOG_COLUMN_NAMES, F.lit(None).cast("long").alias("line_no"),
                                F.lit(None).cast("string").alias("file_name"))
         overwrite_partitions(base, rows_path, ["file_name"])
-        spark.createDataFrame([(None, None)], _MANIFEST_SCHEMA).write.mode("append").parquet(manifest_path)
+        record_loaded_files(spark.createDataFrame([(None, None)], _MANIFEST_SCHEMA), manifest_path)
     landed = lines if landed_until is None else lines.where(F.col("file_modified") <= F.lit(landed_until))
     loaded = manifest.where(F.col("file_name").isNotNull()).select("file_name").distinct()
     new_lines = landed.join(loaded, "file_name", "left_anti")
@@ -305,7 +310,7 @@ def append_new_exports(
     overwrite_partitions(good, rows_path, ["file_name"])
     bad = exports.bad_log_lines(new_lines).select("line_no", "line", "reason", "file_name")
     overwrite_partitions(bad, bad_path, ["file_name"])
-    new_files.write.mode("append").parquet(manifest_path)
+    record_loaded_files(new_files, manifest_path)
     return read_back(spark, manifest_path).where(F.col("file_name").isNotNull()).select("file_name").distinct().count()
 
 
