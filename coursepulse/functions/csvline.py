@@ -25,8 +25,6 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 # Each field is taken together with the comma before it; a comma is put in
 # front of the line so that no match is empty.
 FIELD_WITH_SEPARATOR = r",(" + _FIELD + r")"
-# A line that splits cleanly into fields.
-WELL_FORMED_LINE = r"^(?:" + _FIELD + r")(?:,(?:" + _FIELD + r"))*+$"
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -48,8 +46,14 @@ def split_fields(line: Column) -> Column:
 
 
 def field_count(line: Column, tokens: Column) -> Column:
-    """Number of fields, or -1 where the line cannot be split (stray quotes)."""
-    return F.when(line.rlike(WELL_FORMED_LINE), F.size(tokens)).otherwise(F.lit(-1))
+    """Number of fields, or -1 where the line cannot be split (stray quotes).
+
+    The fields cover the whole line exactly when joining them back with
+    commas gives a text of the line's length; a stray quote leaves
+    characters that no field matched.
+    """
+    covered = F.length(F.array_join(tokens, ",")) == F.length(line)
+    return F.when(covered, F.size(tokens)).otherwise(F.lit(-1))
 
 
 def unquote(token: Column) -> Column:
@@ -130,5 +134,10 @@ def first_reason(
         F.when(n_fields != F.lit(expected_fields), F.lit(REASON_FIELD_COUNT))
         .when(F.exists(integer_values, integer_not_number), F.lit(REASON_NOT_INTEGER))
         .when(F.exists(integer_values, integer_out_of_range), F.lit(REASON_OUT_OF_RANGE))
-        .when(F.exists(values, too_long), F.lit(REASON_TOO_LONG))
+        .when(_may_hold_long_text(values) & F.exists(values, too_long), F.lit(REASON_TOO_LONG))
     )
+
+
+def _may_hold_long_text(values: Column) -> Column:
+    """False when the values together are too short for any to exceed the limit."""
+    return F.length(F.array_join(values, "")) > F.lit(MAX_TEXT_LENGTH)

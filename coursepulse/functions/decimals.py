@@ -21,9 +21,22 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 ZERO_PATTERN = r"^[+-]?0+(\.0+)?([eE][+-]?[0-9]+)?$"
 
 
-def _in_float_range(trimmed: Column, as_float: Column) -> Column:
-    finite = as_float.isNotNull() & ~F.isnan(as_float) & (F.abs(as_float) != F.lit(float("inf")))
-    return finite & ((as_float != F.lit(0.0)) | trimmed.rlike(ZERO_PATTERN))
+# The largest finite 32-bit float.
+FLOAT_MAX = 3.4028234663852886e38
+
+
+def _converts(trimmed: Column, as_float: Column) -> Column:
+    """Plain decimal text whose float is finite, and zero only if written as zero.
+
+    Kept to one range comparison, with the zero pattern tested only for a
+    zero result, so the generated code for five columns stays small enough
+    for the JIT compiler.
+    """
+    return (
+        trimmed.rlike(DECIMAL_PATTERN)
+        & (F.abs(as_float) <= F.lit(FLOAT_MAX))
+        & ((as_float != F.lit(0.0)) | trimmed.rlike(ZERO_PATTERN))
+    )
 
 
 def repair_decimal_comma(col: Column) -> Column:
@@ -42,7 +55,7 @@ def strict_real(col: Column, column_name: str, blank_as_null: bool) -> Column:
     """
     trimmed = F.trim(col)
     as_float = trimmed.try_cast("float")
-    convertible = trimmed.rlike(DECIMAL_PATTERN) & _in_float_range(trimmed, as_float)
+    convertible = _converts(trimmed, as_float)
     failure = F.raise_error(
         F.concat(
             F.lit(f"cannot convert {column_name} to REAL: '"),
@@ -60,7 +73,7 @@ def convertible_real(col: Column, blank_as_null: bool) -> Column:
     """True where :func:`strict_real` would succeed (NULL and allowed blanks included)."""
     trimmed = F.trim(col)
     as_float = trimmed.try_cast("float")
-    ok = trimmed.rlike(DECIMAL_PATTERN) & _in_float_range(trimmed, as_float)
+    ok = _converts(trimmed, as_float)
     ok = col.isNull() | F.coalesce(ok, F.lit(False))
     if blank_as_null:
         ok = ok | (col == F.lit(""))

@@ -10,8 +10,9 @@ component.  The number of rounds is bounded by the graph's diameter.
 Both half-rounds are a join of the edge list with one side's labels followed
 by a hash aggregation, so a node with very many edges (a course taken by a
 third of all students) is pre-aggregated map-side rather than gathered into
-one task.  Labels are checkpointed to the shared checkpoint folder every round
-to keep lineage short and survive lost executors.
+one task.  Each round's labels are stored as a table in the shared work
+folder, which keeps lineage short, computes each round once and survives
+lost executors.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.operators.joins import sized_broadcast
-from coursepulse.session import checkpoint_root
+from coursepulse.sources.sinks import materialize
 
 MAX_ROUNDS = 100
 
@@ -32,25 +33,25 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     and ``(right, component)``, where ``component`` is the least ``left`` id of
     the node's component.  NULL ends are ignored.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = (
+    e = materialize(
         edges.select(F.col(left).alias("l"), F.col(right).alias("r"))
         .where(F.col("l").isNotNull() & F.col("r").isNotNull())
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "component_edges",
     )
-    left_labels = e.select("l").distinct().select("l", F.col("l").alias("label")).checkpoint()
+    left_labels = materialize(e.select("l").distinct().select("l", F.col("l").alias("label")), "component_labels")
     right_labels = None
     for _ in range(MAX_ROUNDS):
         to_right = e.join(sized_broadcast(left_labels), "l")
-        right_labels = to_right.groupBy("r").agg(F.min("label").alias("label")).checkpoint()
+        right_labels = materialize(to_right.groupBy("r").agg(F.min("label").alias("label")), "component_labels")
         to_left = e.join(right_labels, "r").groupBy("l").agg(F.min("label").alias("cand"))
-        updated = (
-            left_labels.join(to_left, "l", "left")
-            .select("l", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                    (F.coalesce("cand", "label") < F.col("label")).alias("_changed"))
-            .checkpoint()
+        updated = materialize(
+            left_labels.join(to_left, "l", "left").select(
+                "l",
+                F.least("label", F.coalesce("cand", "label")).alias("label"),
+                (F.coalesce("cand", "label") < F.col("label")).alias("_changed"),
+            ),
+            "component_labels",
         )
         changed = updated.where("_changed").limit(1).count()
         left_labels = updated.drop("_changed")

@@ -35,7 +35,7 @@ from coursepulse.schemas import (
 )
 from coursepulse.session import new_work_path
 from coursepulse.sources import exports
-from coursepulse.sources.sinks import overwrite_partitions, read_back, write_table
+from coursepulse.sources.sinks import materialize, overwrite_partitions, read_back, write_table
 from coursepulse.sources.tables import read_department_lines, read_log_lines, read_logs
 
 log = logging.getLogger(__name__)
@@ -69,8 +69,9 @@ def load_logs_with_quarantine(spark: SparkSession, lines: DataFrame, path: str |
     classified = exports.parse_log_lines(lines).withColumn(
         "load_status", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
     )
-    write_table(classified.drop("is_data"), target, partition_by=["load_status"])
-    stored = spark.read.schema(classified.drop("is_data").schema).parquet(target)
+    classified = classified.drop("is_data", "_task")
+    write_table(classified, target, partition_by=["load_status"])
+    stored = spark.read.schema(classified.schema).parquet(target)
     good = stored.where(F.col("load_status") == "good").select(*LOG_COLUMN_NAMES, *SOURCE_COLUMNS)
     bad = stored.where(F.col("load_status") == "bad").select("file_name", "line_no", "line", "reason")
     return good, bad
@@ -143,7 +144,8 @@ def late_export_files(lines: DataFrame) -> DataFrame:
     threshold, ordered by landing time, then gives each file A the number of
     B that landed before it.
     """
-    spans = _file_week_spans(lines)
+    # One row per file; stored so the parse runs once for its three uses.
+    spans = materialize(_file_week_spans(lines), "file_week_spans")
     thresholds = sized_broadcast(spans.select(F.col("max_week").alias("threshold")).distinct())
     points = spans.join(thresholds, F.col("threshold") < F.col("min_week")).select(
         "threshold", "file_modified", F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("file_name"),
@@ -343,14 +345,15 @@ def _clean_candidates(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         ok = ok & convertible_real(F.col(c), blank_as_null=c in ACTION_AVG_COLUMNS)
     full_key = F.col("courseid").isNotNull() & F.col("userid").isNotNull() & F.col("num_week").isNotNull()
     repaired = rows.withColumns({c: F.replace(F.col(c), F.lit(","), F.lit(".")) for c in AVG_COLUMNS})
-    flagged = repaired.withColumn(
-        "_problem",
-        F.when(~full_key, F.lit("missing_key")).when(~ok, F.lit("not_real")),
+    flagged = repaired.select(
+        "*",
+        F.when(~full_key, F.lit("missing_key")).when(~ok, F.lit("not_real")).alias("_problem"),
+        exports.filter_barrier(),
     )
-    good = flagged.where(F.col("_problem").isNull()).withColumns(
+    good = exports.rows_where(flagged, F.col("_problem").isNull()).withColumns(
         {c: lenient_real(F.col(c), blank_as_null=c in ACTION_AVG_COLUMNS) for c in AVG_COLUMNS}
     )
-    bad = flagged.where(F.col("_problem").isNotNull())
+    bad = exports.rows_where(flagged, F.col("_problem").isNotNull())
     return good.drop("_problem"), bad.withColumnRenamed("_problem", "reason")
 
 

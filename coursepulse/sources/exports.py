@@ -75,7 +75,28 @@ def classify_log_lines(lines: DataFrame, only_data: bool = True) -> DataFrame:
         (csvline.integer_value(F.get(values, i)) if i in int_positions else F.get(values, i)).alias(name)
         for i, name in enumerate(LOG_COLUMN_NAMES)
     ]
-    return staged.select(*LINE_KEYS, "line", "is_data", reason.alias("reason"), *typed)
+    return staged.select(*LINE_KEYS, "line", "is_data", reason.alias("reason"), *typed, filter_barrier())
+
+
+def filter_barrier() -> Column:
+    """A column that keeps later filters above the projection that computes it.
+
+    Spark pushes a filter below a projection by inlining the projected
+    expressions into the filter, which for the parse would run it twice per
+    line (and before lines are spread over tasks).  It never pushes through a
+    projection holding a non-deterministic expression such as the task's
+    partition id, so filters on ``reason`` test the computed column.
+    """
+    return F.spark_partition_id().alias("_task")
+
+
+def rows_where(parsed: DataFrame, condition: Column) -> DataFrame:
+    """Rows of a frame carrying :func:`filter_barrier` that meet ``condition``.
+
+    The filter also references the barrier column, so the optimizer can
+    neither prune it nor move the filter below the parse.
+    """
+    return parsed.where(condition & (F.col("_task") >= F.lit(0))).drop("_task")
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
@@ -86,13 +107,13 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 def good_log_rows(lines: DataFrame) -> DataFrame:
     """The 22 log columns plus the source line keys for lines that pass the load."""
     parsed = parse_log_lines(lines)
-    return parsed.where(F.col("reason").isNull()).select(*LOG_COLUMN_NAMES, *LINE_KEYS)
+    return rows_where(parsed, F.col("reason").isNull()).select(*LOG_COLUMN_NAMES, *LINE_KEYS)
 
 
 def bad_log_lines(lines: DataFrame) -> DataFrame:
     """file_name, line_no, line, reason for each data line that fails the load."""
     parsed = parse_log_lines(lines)
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return rows_where(parsed, F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
 def strict_log_load(lines: DataFrame) -> DataFrame:
@@ -109,7 +130,7 @@ def strict_log_load(lines: DataFrame) -> DataFrame:
             F.lit(")"),
         )
     )
-    guarded = parsed.where(F.when(F.col("reason").isNotNull(), fail).otherwise(F.lit(True)))
+    guarded = rows_where(parsed, F.when(F.col("reason").isNotNull(), fail).otherwise(F.lit(True)))
     return guarded.select(*LOG_COLUMN_NAMES)
 
 

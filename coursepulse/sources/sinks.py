@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coursepulse.session import new_work_path
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to a new ``path``; fails if the path exists."""
@@ -36,3 +38,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> s
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared work folder and read it back.
+
+    Used for small intermediates that several later steps reuse: the input
+    is computed once, and the lineage of what follows starts at a stored
+    table, which also survives the loss of executors.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, label)
+    write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)

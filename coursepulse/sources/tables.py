@@ -35,9 +35,23 @@ def read_departments(spark: SparkSession, root: str) -> DataFrame:
     return depts.select(F.col("id").cast("int").alias("id"), F.col("name"))
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread raw lines over all cores when the scan yields fewer partitions.
+
+    Parsing a line costs far more than reading it, and a table stored as a
+    few large row groups scans in a few tasks only.  On a large table the
+    scan already has more partitions than the cluster has cores and nothing
+    is added.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw lines of the landed weekly log export files."""
-    return read_table(spark, root, LOG_CSV_LINES)
+    """Raw lines of the landed weekly log export files, spread for parsing."""
+    return spread_lines(read_table(spark, root, LOG_CSV_LINES))
 
 
 def read_department_lines(spark: SparkSession, root: str) -> DataFrame:
