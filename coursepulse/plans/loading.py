@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -304,15 +305,21 @@ def append_new_exports(
         record_loaded_files(spark.createDataFrame([(None, None)], _MANIFEST_SCHEMA), manifest_path)
     landed = lines if landed_until is None else lines.where(F.col("file_modified") <= F.lit(landed_until))
     loaded = manifest.where(F.col("file_name").isNotNull()).select("file_name").distinct()
-    new_lines = landed.join(loaded, "file_name", "left_anti")
-    new_files = new_lines.groupBy("file_name").agg(F.max("file_modified").alias("file_modified"))
-    if new_files.limit(1).count() == 0:
-        return 0
-    good = exports.good_log_rows(new_lines).select(*LOG_COLUMN_NAMES, "line_no", "file_name")
-    overwrite_partitions(good, rows_path, ["file_name"])
-    bad = exports.bad_log_lines(new_lines).select("line_no", "line", "reason", "file_name")
-    overwrite_partitions(bad, bad_path, ["file_name"])
-    record_loaded_files(new_files, manifest_path)
+    # The new lines and their parse feed three writes; keep them for the run.
+    new_lines = landed.join(loaded, "file_name", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = exports.parse_log_lines(new_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new_files = new_lines.groupBy("file_name").agg(F.max("file_modified").alias("file_modified"))
+        if new_files.limit(1).count() == 0:
+            return 0
+        good = exports.rows_where(parsed, F.col("reason").isNull()).select(*LOG_COLUMN_NAMES, "line_no", "file_name")
+        overwrite_partitions(good, rows_path, ["file_name"])
+        bad = exports.rows_where(parsed, F.col("reason").isNotNull()).select("line_no", "line", "reason", "file_name")
+        overwrite_partitions(bad, bad_path, ["file_name"])
+        record_loaded_files(new_files, manifest_path)
+    finally:
+        parsed.unpersist()
+        new_lines.unpersist()
     return read_back(spark, manifest_path).where(F.col("file_name").isNotNull()).select("file_name").distinct().count()
 
 
@@ -338,34 +345,22 @@ def incremental_log_load(spark: SparkSession, snapshot: DataFrame, lines: DataFr
 # Upsert into the cleaned table -----------------------------------------------
 
 
-def _clean_candidates(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split candidates into convertible rows with a full key and quarantined ones."""
+def _clean_candidates(rows: DataFrame) -> DataFrame:
+    """Candidates with commas repaired and ``_problem`` set where they cannot merge."""
     ok = F.lit(True)
     for c in AVG_COLUMNS:
         ok = ok & convertible_real(F.col(c), blank_as_null=c in ACTION_AVG_COLUMNS)
     full_key = F.col("courseid").isNotNull() & F.col("userid").isNotNull() & F.col("num_week").isNotNull()
     repaired = rows.withColumns({c: F.replace(F.col(c), F.lit(","), F.lit(".")) for c in AVG_COLUMNS})
-    flagged = repaired.select(
+    return repaired.select(
         "*",
         F.when(~full_key, F.lit("missing_key")).when(~ok, F.lit("not_real")).alias("_problem"),
         exports.filter_barrier(),
     )
-    good = exports.rows_where(flagged, F.col("_problem").isNull()).withColumns(
-        {c: lenient_real(F.col(c), blank_as_null=c in ACTION_AVG_COLUMNS) for c in AVG_COLUMNS}
-    )
-    bad = exports.rows_where(flagged, F.col("_problem").isNotNull())
-    return good.drop("_problem"), bad.withColumnRenamed("_problem", "reason")
 
 
-def upsert_candidates(logs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The merged clean table (one row per key) and the quarantined candidates.
-
-    Candidates are the loaded rows and the good export lines.  Per key the
-    latest export line wins; a key no line holds keeps its loaded version
-    with the greatest ``s_all`` (NULL last).  One aggregation per key picks
-    the winner by an ordering struct, with a hash of the row as last
-    tie-break so that re-runs give the same table.
-    """
+def _flag_candidates(logs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Loaded rows and good export lines, repaired, with ``_problem`` set where they cannot merge."""
     base = logs.select(
         *LOG_COLUMN_NAMES,
         F.lit(0).alias("_from_line"),
@@ -376,7 +371,14 @@ def upsert_candidates(logs: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
     exported = exports.good_log_rows(lines).select(
         *LOG_COLUMN_NAMES, F.lit(1).alias("_from_line"), "file_modified", "file_name", "line_no"
     )
-    good, bad = _clean_candidates(base.unionByName(exported))
+    return _clean_candidates(base.unionByName(exported))
+
+
+def _merge_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    good = exports.rows_where(flagged, F.col("_problem").isNull()).withColumns(
+        {c: lenient_real(F.col(c), blank_as_null=c in ACTION_AVG_COLUMNS) for c in AVG_COLUMNS}
+    ).drop("_problem")
+    bad = exports.rows_where(flagged, F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
     order = F.struct(
         F.col("_from_line"),
         F.col("file_modified"),
@@ -393,12 +395,31 @@ def upsert_candidates(logs: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
     return merged, quarantined
 
 
+def upsert_candidates(logs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The merged clean table (one row per key) and the quarantined candidates.
+
+    Candidates are the loaded rows and the good export lines.  Per key the
+    latest export line wins; a key no line holds keeps its loaded version
+    with the greatest ``s_all`` (NULL last).  One aggregation per key picks
+    the winner by an ordering struct, with a hash of the row as last
+    tie-break so that re-runs give the same table.
+    """
+    return _merge_flagged(_flag_candidates(logs, lines))
+
+
 def upsert_clean_logs(spark: SparkSession, logs: DataFrame, lines: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the merged cleaned table and its quarantine; return the table as read back."""
+    """Write the merged cleaned table and its quarantine; return the table as read back.
+
+    The flagged candidates feed both writes and are kept between them.
+    """
     target = path or new_work_path(spark, "clean_logs_merged")
-    merged, quarantined = upsert_candidates(logs, lines)
-    write_table(merged, f"{target}/user_logs")
-    write_table(quarantined, f"{target}/quarantine")
+    flagged = _flag_candidates(logs, lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merged, quarantined = _merge_flagged(flagged)
+        write_table(merged, f"{target}/user_logs")
+        write_table(quarantined, f"{target}/quarantine")
+    finally:
+        flagged.unpersist()
     return read_back(spark, f"{target}/user_logs")
 
 
