@@ -9,7 +9,7 @@ Spark applies before the shuffle as well.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.codes import is_valid_grade
@@ -76,29 +76,27 @@ def activity_spikes(logs: DataFrame, min_weeks: int = 4, factor: float = 3.0, fl
     """Weeks where a student's ``s_all`` in a course is far above their usual week there.
 
     Over de-duplicated rows: a pair with at least ``min_weeks`` rows, and a row
-    with ``s_all >= factor * mean`` and ``s_all >= floor``.  One shuffle by
-    pair computes the mean and count as window aggregates.
+    with ``s_all >= factor * mean`` and ``s_all >= floor``.  Each pair's count
+    and mean come from a hash aggregation (pre-aggregated in every task) and
+    are joined back to the rows, so even a pair with very many rows is never
+    gathered into one task: adaptive execution splits a skewed join
+    partition.
     """
     rows = logs.distinct().where(
         F.col("userid").isNotNull()
         & F.col("courseid").isNotNull()
         & F.col("num_week").isNotNull()
         & F.col("s_all").isNotNull()
+    ).select("userid", "courseid", "num_week", "s_all")
+    per_pair = (
+        rows.groupBy("userid", "courseid")
+        .agg(F.avg("s_all").alias("base_avg"), F.count("*").alias("_n"))
+        .where(F.col("_n") >= F.lit(min_weeks))
     )
-    pair = Window.partitionBy("userid", "courseid")
-    scored = rows.select(
-        "userid",
-        "courseid",
-        "num_week",
-        "s_all",
-        F.avg("s_all").over(pair).alias("base_avg"),
-        F.count("*").over(pair).alias("_n"),
-    )
+    scored = rows.join(per_pair, ["userid", "courseid"])
     return scored.where(
-        (F.col("_n") >= F.lit(min_weeks))
-        & (F.col("s_all") >= F.lit(factor) * F.col("base_avg"))
-        & (F.col("s_all") >= F.lit(floor))
-    ).drop("_n")
+        (F.col("s_all") >= F.lit(factor) * F.col("base_avg")) & (F.col("s_all") >= F.lit(floor))
+    ).select("userid", "courseid", "num_week", "s_all", "base_avg")
 
 
 def student_week_gaps(logs: DataFrame) -> DataFrame:
