@@ -1,48 +1,56 @@
 """Approximate distinct counts and quantiles for very large logs.
 
 Exact distinct counts shuffle every distinct (group, value) pair.  These
-variants keep a fixed-size HyperLogLog++ sketch per group (relative standard
-deviation 0.5%, so the 2% bound holds with a wide margin) and merge sketches
-instead, which costs one small shuffle no matter how many students there
-are.  Quantiles use Spark's mergeable percentile sketch with a rank error of
+variants keep a fixed-size HyperLogLog sketch per group (DataSketches HLL with
+2^16 buckets: relative standard error about 0.4%, so the 2% bound holds with
+a wide margin) and merge sketches instead, which costs one small shuffle no
+matter how many students there are.  The sketch is one binary aggregation
+buffer per group, so the partial aggregation stays cheap per row; Spark's
+``approx_count_distinct`` at the same accuracy carries thousands of buffer
+columns per group instead.  Quantiles use Spark's mergeable percentile sketch with a rank error of
 at most 1/accuracy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.codes import is_valid_grade
 from coursepulse.operators.joins import with_department
 from coursepulse.sources.tables import read_departments, read_logs
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.005
+# log2 of the number of buckets in the distinct-count sketches.
+DISTINCT_LG_K = 16
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_students_per_grade(logs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(column: str, lg_k: int = DISTINCT_LG_K) -> Column:
+    """Estimated number of distinct non-NULL values of ``column`` (as a double)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
+
+def approx_students_per_grade(logs: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     return (
         logs.where(is_valid_grade(F.col("namer_level")))
         .groupBy("namer_level")
-        .agg(F.approx_count_distinct("userid", rsd).cast("double").alias("approx_student_count"))
+        .agg(approx_distinct("userid", lg_k).alias("approx_student_count"))
     )
 
 
-def approx_courses_per_department(logs: DataFrame, depts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_courses_per_department(logs: DataFrame, depts: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     joined = with_department(logs.select("courseid", "depart"), depts)
     return joined.groupBy("name").agg(
-        F.approx_count_distinct("courseid", rsd).cast("double").alias("approx_course_count")
+        approx_distinct("courseid", lg_k).alias("approx_course_count")
     )
 
 
-def approx_students_per_week(logs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_students_per_week(logs: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     return (
         logs.where(F.col("num_week").isNotNull())
         .groupBy("num_week")
-        .agg(F.approx_count_distinct("userid", rsd).cast("double").alias("approx_students"))
+        .agg(approx_distinct("userid", lg_k).alias("approx_students"))
     )
 
 
