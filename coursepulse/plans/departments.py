@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.codes import is_valid_grade
+from coursepulse.functions.dates import parse_attestation_date
 from coursepulse.operators.joins import sized_broadcast, with_department
 from coursepulse.operators.ordering import arg_max_per_group, top_k
 from coursepulse.schemas import EXCELLENT_GRADE, FAILING_GRADE
@@ -26,6 +27,42 @@ def logs_with_department(logs: DataFrame, depts: DataFrame) -> DataFrame:
     return joined.select("userid", "courseid", F.col("name").alias("department_name"))
 
 
+def department_failure_share(logs: DataFrame, depts: DataFrame) -> DataFrame:
+    """Share of failing grades per department name and week of the assessment date.
+
+    The week is the Monday of the parsed ``date_vatt`` (NULL when the text is
+    not a date).  A student-course pair counts as graded in a group when it
+    has a row there with a valid grade, and as failing when one of those
+    rows holds grade '2'.  The pairs are found by a first hash aggregation
+    (partial in every task), then counted per group, so a department with a
+    large share of the rows is reduced map-side before each shuffle.
+    """
+    kept = logs.where(
+        is_valid_grade(F.col("namer_level")) & F.col("userid").isNotNull() & F.col("courseid").isNotNull()
+    ).select(
+        "userid",
+        "courseid",
+        "depart",
+        F.trunc(parse_attestation_date(F.col("date_vatt")), "week").alias("assessment_week"),
+        (F.col("namer_level") == F.lit(FAILING_GRADE)).alias("_failing"),
+    )
+    pairs = (
+        with_department(kept, depts)
+        .groupBy("name", "assessment_week", "userid", "courseid")
+        .agg(F.max("_failing").alias("_failing"))
+    )
+    counted = pairs.groupBy("name", "assessment_week").agg(
+        F.count("*").alias("graded_pairs"), F.count_if("_failing").alias("failing_pairs")
+    )
+    return counted.select(
+        "name",
+        "assessment_week",
+        "graded_pairs",
+        "failing_pairs",
+        (F.col("failing_pairs") / F.col("graded_pairs")).alias("fail_share"),
+    )
+
+
 def department_count(logs: DataFrame) -> DataFrame:
     """Distinct non-NULL ``depart`` values in the logs, known to the dimension or not."""
     return logs.agg(F.count_distinct("depart").alias("department_count"))
@@ -189,6 +226,10 @@ def department_weekly_activity_job(spark: SparkSession, root: str) -> DataFrame:
     return department_weekly_activity(*_tables(spark, root))
 
 
+def department_failure_share_job(spark: SparkSession, root: str) -> DataFrame:
+    return department_failure_share(*_tables(spark, root))
+
+
 def peak_week_per_department_job(spark: SparkSession, root: str) -> DataFrame:
     return peak_week_per_department(*_tables(spark, root))
 
@@ -291,3 +332,23 @@ SELECT name, count(DISTINCT id) AS n_ids, list_sort(list(DISTINCT CAST(id AS BIG
 FROM departments WHERE name IS NOT NULL
 GROUP BY name HAVING count(DISTINCT id) > 1
 """
+
+DEPARTMENT_FAILURE_SHARE_SQL = r"""
+WITH graded AS (
+  SELECT d.name AS name, l.userid AS userid, l.courseid AS courseid, l.namer_level = '2' AS failing,
+         CASE WHEN regexp_full_match(trim(l.date_vatt, ' '), '[0-9]{2}\.[0-9]{2}\.[0-9]{4}')
+                THEN CAST(try_strptime(trim(l.date_vatt, ' '), '%d.%m.%Y') AS DATE)
+              WHEN regexp_full_match(trim(l.date_vatt, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(trim(l.date_vatt, ' '), '%Y-%m-%d') AS DATE)
+         END AS assessment_date
+  FROM user_logs l JOIN departments d ON l.depart = d.id
+  WHERE l.namer_level IN ('2', '3', '4', '5') AND l.userid IS NOT NULL AND l.courseid IS NOT NULL
+), pairs AS (
+  SELECT name, CAST(date_trunc('week', assessment_date) AS DATE) AS assessment_week, userid, courseid,
+         bool_or(failing) AS failing
+  FROM graded GROUP BY ALL
+)
+SELECT name, assessment_week, count(*) AS graded_pairs, count(*) FILTER (WHERE failing) AS failing_pairs,
+       count(*) FILTER (WHERE failing) / count(*) AS fail_share
+FROM pairs GROUP BY name, assessment_week
+"""

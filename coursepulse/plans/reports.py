@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.codes import decode_funding, funding_group, is_valid_grade
+from coursepulse.functions.codes import (
+    CONTRACT_LABEL,
+    STATE_FUNDED_LABEL,
+    decode_funding,
+    funding_group,
+    is_valid_grade,
+)
 from coursepulse.operators.ordering import top_k
 from coursepulse.sources.tables import read_logs
 
@@ -135,6 +141,41 @@ def students_per_grade_by_funding(logs: DataFrame) -> DataFrame:
     )
 
 
+def funding_activity_gap(logs: DataFrame) -> DataFrame:
+    """Per course: mean weekly ``s_all`` of state-funded and of contract students, and the gap.
+
+    Funding is the decoded group of ``name_osno``; students in neither group
+    are left out, and a course is listed when it has rows of both groups.
+    Means are over the non-NULL ``s_all`` of the group's rows.  A first hash
+    aggregation per (course, group, student) keeps sums and counts, which a
+    second one folds per course, so each shuffle carries partial sums only.
+    """
+    funding = funding_group(F.col("name_osno"))
+    rows = logs.where(
+        F.col("courseid").isNotNull() & F.col("userid").isNotNull() & funding.isin(STATE_FUNDED_LABEL, CONTRACT_LABEL)
+    ).select("courseid", "userid", funding.alias("funding"), "s_all")
+    per_student = rows.groupBy("courseid", "funding", "userid").agg(
+        F.sum("s_all").alias("_sum"), F.count("s_all").alias("_n")
+    )
+    state = F.col("funding") == F.lit(STATE_FUNDED_LABEL)
+    contract = F.col("funding") == F.lit(CONTRACT_LABEL)
+    per_course = per_student.groupBy("courseid").agg(
+        F.count_if(state).alias("n_state_students"),
+        F.count_if(contract).alias("n_contract_students"),
+        (F.sum(F.when(state, F.col("_sum"))) / F.sum(F.when(state, F.col("_n")))).alias("state_avg_s_all"),
+        (F.sum(F.when(contract, F.col("_sum"))) / F.sum(F.when(contract, F.col("_n")))).alias("contract_avg_s_all"),
+    )
+    both = per_course.where((F.col("n_state_students") > 0) & (F.col("n_contract_students") > 0))
+    return both.select(
+        "courseid",
+        "n_state_students",
+        "n_contract_students",
+        "state_avg_s_all",
+        "contract_avg_s_all",
+        (F.col("state_avg_s_all") - F.col("contract_avg_s_all")).alias("gap"),
+    )
+
+
 def activity_by_grade(logs: DataFrame) -> DataFrame:
     """Per grade: distinct students and the mean of each activity count."""
     return (
@@ -210,6 +251,10 @@ def students_per_grade_by_funding_job(spark: SparkSession, root: str) -> DataFra
     return students_per_grade_by_funding(read_logs(spark, root))
 
 
+def funding_activity_gap_job(spark: SparkSession, root: str) -> DataFrame:
+    return funding_activity_gap(read_logs(spark, root))
+
+
 def activity_by_grade_job(spark: SparkSession, root: str) -> DataFrame:
     return activity_by_grade(read_logs(spark, root))
 
@@ -323,3 +368,20 @@ LEVEL_ACTIVITY_BY_WEEK_SQL = """
 SELECT leveled, num_week, count(*) AS n_rows, avg(s_all) AS avg_s_all
 FROM user_logs GROUP BY leveled, num_week
 """
+
+FUNDING_ACTIVITY_GAP_SQL = f"""
+WITH rows AS (
+  SELECT courseid, userid, {_GROUP_SQL} AS funding, s_all FROM user_logs
+  WHERE courseid IS NOT NULL AND userid IS NOT NULL
+), per_course AS (
+  SELECT courseid,
+         count(DISTINCT userid) FILTER (WHERE funding = 'бюджет') AS n_state_students,
+         count(DISTINCT userid) FILTER (WHERE funding = 'контракт') AS n_contract_students,
+         avg(s_all) FILTER (WHERE funding = 'бюджет') AS state_avg_s_all,
+         avg(s_all) FILTER (WHERE funding = 'контракт') AS contract_avg_s_all
+  FROM rows GROUP BY courseid
+)
+SELECT courseid, n_state_students, n_contract_students, state_avg_s_all, contract_avg_s_all,
+       state_avg_s_all - contract_avg_s_all AS gap
+FROM per_course WHERE n_state_students > 0 AND n_contract_students > 0
+"""
