@@ -9,7 +9,7 @@ Spark applies before the shuffle as well.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.codes import is_valid_grade
@@ -123,6 +123,44 @@ def inactive_student_courses(logs: DataFrame) -> DataFrame:
     return per_pair.where((F.col("_lo") == 0) & (F.col("_hi") == 0)).select("userid", "courseid", "n_weeks")
 
 
+def course_dropout_weeks(logs: DataFrame) -> DataFrame:
+    """When students stop taking part: per course, students by their last active week.
+
+    A student's last active week in a course is the greatest ``num_week`` of
+    their rows there with ``s_all > 0``; students never active are left out.
+    Per course and last active week: the students stopping then, the
+    course's active students, their share, and the students still active
+    later.  Two hash aggregations (per pair, then per course and week) carry
+    the work; the running count afterwards sees one row per course and week,
+    so its window groups hold at most as many rows as there are weeks.
+    """
+    active = logs.where(
+        F.col("userid").isNotNull()
+        & F.col("courseid").isNotNull()
+        & F.col("num_week").isNotNull()
+        & (F.col("s_all") > 0)
+    )
+    last = active.groupBy("courseid", "userid").agg(F.max("num_week").alias("last_active_week"))
+    per_week = last.groupBy("courseid", "last_active_week").agg(F.count("*").alias("n_students"))
+    course = Window.partitionBy("courseid")
+    upto = course.orderBy("last_active_week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = per_week.select(
+        "courseid",
+        "last_active_week",
+        "n_students",
+        F.sum("n_students").over(course).alias("n_course_students"),
+        F.sum("n_students").over(upto).alias("_upto"),
+    )
+    return counted.select(
+        "courseid",
+        "last_active_week",
+        "n_students",
+        "n_course_students",
+        (F.col("n_students") / F.col("n_course_students")).alias("share_students"),
+        (F.col("n_course_students") - F.col("_upto")).alias("n_active_after"),
+    )
+
+
 def course_enrollment_sizes(logs: DataFrame) -> DataFrame:
     """Students, rows, weeks and departments (unknown ids included) of every course."""
     return (
@@ -177,6 +215,10 @@ def inactive_student_courses_job(spark: SparkSession, root: str) -> DataFrame:
     return inactive_student_courses(read_logs(spark, root))
 
 
+def course_dropout_weeks_job(spark: SparkSession, root: str) -> DataFrame:
+    return course_dropout_weeks(read_logs(spark, root))
+
+
 def course_enrollment_sizes_job(spark: SparkSession, root: str) -> DataFrame:
     return course_enrollment_sizes(read_logs(spark, root))
 
@@ -267,3 +309,19 @@ SELECT userid, courseid, list_sort(list(DISTINCT namer_level)) AS grades FROM us
 WHERE userid IS NOT NULL AND courseid IS NOT NULL AND namer_level IN ('2', '3', '4', '5')
 GROUP BY userid, courseid HAVING count(DISTINCT namer_level) >= 2
 """
+
+COURSE_DROPOUT_WEEKS_SQL = """
+WITH last AS (
+  SELECT courseid, userid, max(num_week) AS last_active_week FROM user_logs
+  WHERE userid IS NOT NULL AND courseid IS NOT NULL AND num_week IS NOT NULL AND s_all > 0
+  GROUP BY courseid, userid
+), per_week AS (
+  SELECT courseid, last_active_week, count(*) AS n_students FROM last GROUP BY courseid, last_active_week
+)
+SELECT courseid, last_active_week, n_students,
+       sum(n_students) OVER (PARTITION BY courseid) AS n_course_students,
+       n_students / sum(n_students) OVER (PARTITION BY courseid) AS share_students,
+       (SELECT count(*) FROM last l WHERE l.courseid = p.courseid AND l.last_active_week > p.last_active_week)
+         AS n_active_after
+FROM per_week p
+"""
