@@ -63,6 +63,20 @@ def department_failure_share(logs: DataFrame, depts: DataFrame) -> DataFrame:
     )
 
 
+def department_activity_by_study_mode(logs: DataFrame, depts: DataFrame) -> DataFrame:
+    """Per department name and mode of study: students, rows and mean ``s_all``.
+
+    Compares full-time and part-time activity inside each department; a NULL
+    ``name_formopril`` is a group of its own.
+    """
+    joined = with_department(logs.select("userid", "s_all", "name_formopril", "depart"), depts)
+    return joined.groupBy("name", "name_formopril").agg(
+        F.count_distinct("userid").alias("n_students"),
+        F.count("*").alias("n_rows"),
+        F.avg("s_all").alias("avg_s_all"),
+    )
+
+
 def department_count(logs: DataFrame) -> DataFrame:
     """Distinct non-NULL ``depart`` values in the logs, known to the dimension or not."""
     return logs.agg(F.count_distinct("depart").alias("department_count"))
@@ -230,6 +244,10 @@ def department_failure_share_job(spark: SparkSession, root: str) -> DataFrame:
     return department_failure_share(*_tables(spark, root))
 
 
+def department_activity_by_study_mode_job(spark: SparkSession, root: str) -> DataFrame:
+    return department_activity_by_study_mode(*_tables(spark, root))
+
+
 def peak_week_per_department_job(spark: SparkSession, root: str) -> DataFrame:
     return peak_week_per_department(*_tables(spark, root))
 
@@ -352,3 +370,9 @@ SELECT name, assessment_week, count(*) AS graded_pairs, count(*) FILTER (WHERE f
        count(*) FILTER (WHERE failing) / count(*) AS fail_share
 FROM pairs GROUP BY name, assessment_week
 """
+
+DEPARTMENT_ACTIVITY_BY_STUDY_MODE_SQL = f"""
+SELECT d.name AS name, l.name_formopril AS name_formopril, count(DISTINCT l.userid) AS n_students,
+       count(*) AS n_rows, avg(l.s_all) AS avg_s_all
+FROM {_MATCHED_SQL} GROUP BY d.name, l.name_formopril
+"""
