@@ -22,6 +22,11 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "1",
     "spark.ui.enabled": "false",
+    # Streaming state (newest version per course-student-week key) grows with
+    # the logs; RocksDB keeps it on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
