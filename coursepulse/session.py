@@ -30,6 +30,25 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+def cluster_settings(total_cores: int, partitions_per_core: int = 3) -> dict[str, str]:
+    """Settings for a cluster session reading very large logs.
+
+    Shuffles start with a few partitions per core and adaptive execution
+    merges the small ones towards the advisory size, so a stage neither
+    spills from oversized partitions nor drowns in tiny tasks.  Scans split
+    files into parts of at most 256 MiB; a skewed join partition more than
+    five times the median (and over 256 MiB) is split at run time.
+    """
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(max(total_cores * partitions_per_core, 200)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "coursepulse") -> SparkSession:
     """Build (or reuse) a local session with the recommended settings."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
