@@ -1,8 +1,9 @@
-"""Physical plans: broadcast dimension, top-k without a full sort, pruned scans, no Python."""
+"""Physical plans: broadcast dimension, top-k without a full sort, pruned scans, no Python,
+partial aggregation before each shuffle."""
 
 from __future__ import annotations
 
-from coursepulse.plans import activity, departments, reports
+from coursepulse.plans import activity, approx, departments, reports
 from coursepulse.sources.tables import read_departments, read_logs
 
 
@@ -43,3 +44,27 @@ def test_no_python_in_report_plans(spark, tables_dir):
 def test_top_students_limit_runs_before_the_shuffle(spark, tables_dir):
     p = plan(activity.top_students_per_course(read_logs(spark, tables_dir)))
     assert "WindowGroupLimit" in p
+
+
+def test_spikes_use_aggregation_not_a_window(spark, tables_dir):
+    p = plan(activity.activity_spikes(read_logs(spark, tables_dir)))
+    assert "Window" not in p
+    assert "partial_avg" in p and "partial_count" in p
+
+
+def test_failure_share_pre_aggregates_and_broadcasts(spark, tables_dir):
+    p = plan(departments.department_failure_share(read_logs(spark, tables_dir), read_departments(spark, tables_dir)))
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+    assert "partial_max" in p and "partial_count" in p
+
+
+def test_dropout_window_runs_after_aggregation(spark, tables_dir):
+    p = plan(activity.course_dropout_weeks(read_logs(spark, tables_dir)))
+    window_at = p.index("Window ")
+    assert "partial_max" in p[window_at:]
+    assert "Exchange hashpartitioning(courseid" in p
+
+
+def test_distinct_sketches_use_object_buffers(spark, tables_dir):
+    p = plan(approx.approx_students_per_grade(read_logs(spark, tables_dir)))
+    assert "ObjectHashAggregate" in p and "partial_hll_sketch_agg" in p
