@@ -92,3 +92,13 @@ def test_approx_quantiles_rank_bounds(logs):
             v = got[week][col]
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and any(abs(rank - q * n) <= 0.01 * n + 1 for rank in ranks)
+
+
+def test_approx_counts_on_odd_rows(spark, odd_dir):
+    odd_logs, odd_depts = read_logs(spark, odd_dir), read_departments(spark, odd_dir)
+    _within(reports.students_per_grade(odd_logs), approx.approx_students_per_grade(odd_logs), ["namer_level"],
+            "student_count", "approx_student_count")
+    _within(departments.courses_per_department(odd_logs, odd_depts),
+            approx.approx_courses_per_department(odd_logs, odd_depts), ["name"], "course_count", "approx_course_count")
+    exact = odd_logs.where("num_week IS NOT NULL").groupBy("num_week").agg(F.count_distinct("userid").alias("n"))
+    _within(exact, approx.approx_students_per_week(odd_logs), ["num_week"], "n", "approx_students")
