@@ -1,29 +1,65 @@
-"""Connected components of a bipartite graph by alternating min-label propagation.
-
-Nodes are of two kinds (for example courses and students) and every edge
-links one of each.  Each left node starts with its own id as label; a round
-gives every right node the least label of its left neighbours, then every
-left node the least label of its right neighbours.  Labels only decrease, and
-when a round changes nothing each label is the least left id of its
-component.  The number of rounds is bounded by the graph's diameter.
-
-Both half-rounds are a join of the edge list with one side's labels followed
-by a hash aggregation, so a node with very many edges (a course taken by a
-third of all students) is pre-aggregated map-side rather than gathered into
-one task.  Each round's labels are stored as a table in the shared work
-folder, which keeps lineage short, computes each round once and survives
-lost executors.
+"""Connected components of a graph by alternating star contraction.
+
+Every node is moved next to the least node among its neighbours, first over
+its larger neighbours and then over its smaller ones, until each component is
+a star around its least node.  The number of rounds grows with the logarithm
+of the graph's size, not with its diameter, so long chains resolve in a few
+rounds; the loop ends only when a round changes nothing.
+
+Both steps are a hash aggregation (each node's least neighbour) joined back to
+the edges.  The edge count never grows beyond the input's, a node with very
+many edges is pre-aggregated map-side, and adaptive execution can split its
+join.  Each round's edges are stored in the shared work folder, and the ones
+before them are deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.operators.joins import sized_broadcast
-from coursepulse.sources.sinks import materialize
+from coursepulse.sources.sinks import StoredTable, store
+
+
+def _larger_to_least(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to its least neighbour or itself."""
+    both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _smaller_to_least(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the least of them (edges run from larger to smaller)."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionAll(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def _digest(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v").cast("long"))).first())
+
+
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """Rows ``(node, component)`` for each node of the edge list that has a neighbour.
 
-MAX_ROUNDS = 100
+    ``src`` and ``dst`` share one orderable type; ``component`` is the least
+    node of the component.  Edges with a NULL end, loops and repeats add
+    nothing, and a graph without edges gives no rows.
+    """
+    u, v = F.col(src), F.col(dst)
+    stars: StoredTable = store(
+        edges.where(u != v).select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct(), "component_edges"
+    )
+    before = _digest(stars.df)
+    while before[0]:
+        after = store(_smaller_to_least(_larger_to_least(stars.df)), "component_edges")
+        stars.drop()
+        stars, now = after, _digest(after.df)
+        if now == before:
+            break
+        before = now
+    roots = stars.df.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return stars.df.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(roots)
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
@@ -33,33 +69,17 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     and ``(right, component)``, where ``component`` is the least ``left`` id of
     the node's component.  NULL ends are ignored.
     """
-    e = materialize(
-        edges.select(F.col(left).alias("l"), F.col(right).alias("r"))
-        .where(F.col("l").isNotNull() & F.col("r").isNotNull())
-        .distinct(),
-        "component_edges",
-    )
-    left_labels = materialize(e.select("l").distinct().select("l", F.col("l").alias("label")), "component_labels")
-    right_labels = None
-    for _ in range(MAX_ROUNDS):
-        to_right = e.join(sized_broadcast(left_labels), "l")
-        right_labels = materialize(to_right.groupBy("r").agg(F.min("label").alias("label")), "component_labels")
-        to_left = e.join(right_labels, "r").groupBy("l").agg(F.min("label").alias("cand"))
-        updated = materialize(
-            left_labels.join(to_left, "l", "left").select(
-                "l",
-                F.least("label", F.coalesce("cand", "label")).alias("label"),
-                (F.coalesce("cand", "label") < F.col("label")).alias("_changed"),
-            ),
-            "component_labels",
+
+    def node(kind: int, name: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(name).cast("long").alias("id"))
+
+    pairs = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull())
+    labels = connected_components(pairs.select(node(0, left).alias("l"), node(1, right).alias("r")), "l", "r")
+
+    def side(kind: int, name: str) -> DataFrame:
+        return labels.where(F.col("node.kind") == kind).select(
+            F.col("node.id").cast(edges.schema[name].dataType).alias(name),
+            F.col("component.id").cast(edges.schema[left].dataType).alias("component"),
         )
-        changed = updated.where("_changed").limit(1).count()
-        left_labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    return (
-        left_labels.select(F.col("l").alias(left), F.col("label").alias("component")),
-        right_labels.select(F.col("r").alias(right), F.col("label").alias("component")),
-    )
+
+    return side(0, left), side(1, right)

@@ -7,6 +7,8 @@ failed job leaves nothing behind to read.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.session import new_work_path
@@ -40,14 +42,31 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared work folder and read it back.
+@dataclass(frozen=True)
+class StoredTable:
+    """A table this process wrote below the shared work folder, and its place."""
+
+    df: DataFrame
+    path: str
+
+    def drop(self) -> None:
+        """Delete the files; call it once no later step reads them."""
+        jvm = self.df.sparkSession._jvm
+        target = jvm.org.apache.hadoop.fs.Path(self.path)
+        target.getFileSystem(self.df.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
+
 
-    Used for small intermediates that several later steps reuse: the input
-    is computed once, and the lineage of what follows starts at a stored
-    table, which also survives the loss of executors.
+def store(df: DataFrame, label: str) -> StoredTable:
+    """Write ``df`` to a fresh folder under the shared work folder.
+
+    The input is computed once, and the lineage of what follows starts at a
+    stored table, which also survives the loss of executors.
     """
     spark = df.sparkSession
-    path = new_work_path(spark, label)
-    write_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+    path = write_table(df, new_work_path(spark, label))
+    return StoredTable(spark.read.schema(df.schema).parquet(path), path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Like :func:`store`, for a table that the returned result still reads."""
+    return store(df, label).df

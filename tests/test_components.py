@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-from coursepulse.operators.components import bipartite_components
+from coursepulse.operators.components import bipartite_components, connected_components
 from coursepulse.plans import graphs
 from coursepulse.schemas import DEPARTMENT_SCHEMA, LOG_COLUMN_NAMES, RAW_LOG_SCHEMA
 from coursepulse.sources.tables import read_departments, read_logs
@@ -35,6 +35,20 @@ def test_chain_needs_several_rounds(spark):
     assert dict(tuple(r) for r in right.collect()) == {10: 1, 11: 1, 12: 1, 13: 1, 20: 9}
 
 
+def test_long_chain_and_odd_edges(spark):
+    # A made-up path of 300 nodes in shuffled order, a loop, a repeat and a NULL end.
+    n = 300
+    order = [(i * 7919) % n for i in range(n)]
+    edges = [(order[i], order[i + 1]) for i in range(n - 1)] + [(900, 900), (1001, 1000), (1001, 1000), (None, 5)]
+    got = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
+    assert len(got) == n + 2
+    assert dict(map(tuple, got)) == {**{i: 0 for i in range(n)}, 1000: 1000, 1001: 1000}
+
+
+def test_no_edges(spark):
+    assert connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
+
+
 def test_student_course_components(spark, tables_dir):
     logs = read_logs(spark, tables_dir)
     pairs = logs.where("userid IS NOT NULL AND courseid IS NOT NULL").select("courseid", "userid").distinct().collect()
