@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coursepulse.llm.minhash import neighbour_likeness
+from coursepulse.llm.mixing import draw_mixture
 from coursepulse.llm.packing import pack_documents
+from coursepulse.llm.personal_data import KINDS, find_personal_data
+from coursepulse.llm.sharding import byte_shards
 from coursepulse.llm.simhash import simhash_groups
 from coursepulse.llm.token_counts import token_counts
 from coursepulse.sources.tables import read_table
@@ -27,3 +32,45 @@ def packed_sequences_job(spark: SparkSession, root: str, tokenizer_dir: str | No
     """Place of every document's tokens in sequences of 2,048."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(read_table(spark, root, "documents"), tokenizer, capacity=2048)
+
+
+def balanced_shards_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document in one of 24 contiguous shards of near equal bytes."""
+    return byte_shards(read_table(spark, root, "documents"), shards=24, overhead=8).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def source_mixture_job(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the weighed mixture of all sources takes of every document."""
+    drawn = draw_mixture(read_table(spark, root, "documents").select("doc_id", "text", "source"))
+    taken = F.aggregate("mix.draws", F.lit(0).cast("long"), lambda total, d: total + d["words"])
+    return drawn.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"))
+
+
+def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+
+    def listed(spans: Column) -> Column:
+        place = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(place, ",")
+
+    found = F.col("found")
+    counts = [
+        F.size(F.filter(found, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS
+    ]
+    plain = F.filter(found, lambda s: ~s["disguised"])
+    return find_personal_data(read_table(spark, root, "documents")).select(
+        "doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(found).alias("spans")
+    )
+
+
+def document_fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
+    """MinHash fingerprints of every document and its edited text, with their likeness."""
+    return neighbour_likeness(read_table(spark, root, "documents"))
