@@ -14,6 +14,7 @@ from coursepulse.llm.personal_data import KINDS, find_personal_data
 from coursepulse.llm.sharding import byte_shards
 from coursepulse.llm.simhash import simhash_groups
 from coursepulse.llm.token_counts import token_counts
+from coursepulse.llm.toxicity import fit_toxicity, score_toxicity
 from coursepulse.sources.tables import read_table
 
 
@@ -74,3 +75,18 @@ def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
     """MinHash fingerprints of every document and its edited text, with their likeness."""
     return neighbour_likeness(read_table(spark, root, "documents"))
+
+
+def held_out_document(doc_id: Column) -> Column:
+    """True for the fifth of all ids whose labels no model may see."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
+
+
+def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels that are not held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, read_table(spark, root, "labels"), ~held_out_document(F.col("doc_id")))
+    score = F.col("toxicity")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out_document(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
