@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm.minhash import neighbour_likeness
 from coursepulse.llm.mixing import draw_mixture
+from coursepulse.llm.near_vectors import near_vectors
 from coursepulse.llm.packing import pack_documents
 from coursepulse.llm.personal_data import KINDS, find_personal_data
 from coursepulse.llm.sharding import byte_shards
@@ -90,3 +91,8 @@ def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", held_out_document(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
     )
+
+
+def near_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Links and components of embeddings whose cosine is at least 0.93 within a label."""
+    return near_vectors(read_table(spark, root, "embeddings"), least=0.93)
