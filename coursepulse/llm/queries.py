@@ -11,6 +11,7 @@ from coursepulse.llm.minhash import neighbour_likeness
 from coursepulse.llm.mixing import draw_mixture
 from coursepulse.llm.near_vectors import near_vectors
 from coursepulse.llm.packing import pack_documents
+from coursepulse.llm.passages import shared_passages
 from coursepulse.llm.personal_data import KINDS, find_personal_data
 from coursepulse.llm.sharding import byte_shards
 from coursepulse.llm.simhash import simhash_groups
@@ -96,3 +97,8 @@ def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
 def near_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
     """Links and components of embeddings whose cosine is at least 0.93 within a label."""
     return near_vectors(read_table(spark, root, "embeddings"), least=0.93)
+
+
+def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 or more words that a document shares with an earlier one."""
+    return shared_passages(read_table(spark, root, "documents"), min_words=50, similarity=0.8)

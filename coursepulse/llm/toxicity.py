@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 MAX_LABELLED = 4000  # documents of each label that a model is fitted on
 MAX_TERMS = 1024
-LEAST_Z = 4.0  # standard errors between a term's shares in the two labels
+LEAST_Z = 5.0  # standard errors between a term's shares in the two labels
+LEAST_DOCUMENTS = 4  # labelled documents that hold a term; rarer ones tell labels apart by chance
 FACTORS = 4
 MAX_REMEMBERED = 300_000  # words
 _WORD = re.compile(r"\w+")
@@ -68,11 +69,13 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(raw, -500, 500))))
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 150, decay: float = 1e-3, seed: int = 0) -> ToxicityModel:
+def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 150, decay: float = 2e-4, seed: int = 0) -> ToxicityModel:
     """Fit to hashed terms of documents and their labels, 0 or 1.
 
     With one label only every text scores that label; without any, 0.
     """
+    single = list({(np.sort(t).tobytes(), int(y)): i for i, (t, y) in enumerate(zip(texts, labels))}.values())
+    texts, labels = [texts[i] for i in single], labels[single]  # copies would make chance terms look telling
     n = np.array([(labels == 0).sum(), (labels == 1).sum()])
     if not n.all():
         return ToxicityModel(500.0 if n[1] else -500.0, np.zeros(0), np.zeros((0, FACTORS)), {})
@@ -82,14 +85,14 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 150, decay: fl
         seen[int(y)][np.searchsorted(terms, t)] += 1
     share = [(s + 0.5) / (m + 1) for s, m in zip(seen, n)]
     both = (seen[0] + seen[1] + 1) / (n.sum() + 2)
-    z = np.abs(share[1] - share[0]) / np.sqrt(both * (1 - both) * (1 / n).sum())
+    often = seen[0] + seen[1] >= LEAST_DOCUMENTS
+    z = often * np.abs(share[1] - share[0]) / np.sqrt(both * (1 - both) * (1 / n).sum())
     best = np.argsort(-z, kind="stable")[:MAX_TERMS]
     kept = np.sort(terms[best[z[best] >= LEAST_Z]])
 
     x = np.zeros((len(texts), len(kept)), np.float32)
     for i, t in enumerate(texts):
         x[i, np.searchsorted(kept, np.intersect1d(t, kept))] = 1
-    weight = (1 / (2 * n))[labels.astype(int)]
     rng = np.random.default_rng(seed)
     params = [np.zeros(1), np.zeros(len(kept)), rng.normal(0, 0.05, (len(kept), FACTORS))]
     mean, square = ([np.zeros_like(p) for p in params] for _ in range(2))
@@ -97,7 +100,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 150, decay: fl
         b, w, v = params
         xv = x @ v
         raw = b + x @ w + 0.5 * ((xv**2).sum(axis=1) - (x @ (v**2)).sum(axis=1))
-        error = weight * (1 / (1 + np.exp(-np.clip(raw, -500, 500))) - labels)
+        error = (1 / (1 + np.exp(-np.clip(raw, -500, 500))) - labels) / len(labels)
         slope = x.T @ error
         slopes = [np.array([error.sum()]), slope + decay * w, x.T @ (error[:, None] * xv) - slope[:, None] * v + decay * v]
         for p, g, m, s in zip(params, slopes, mean, square):
