@@ -15,6 +15,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from coursepulse.llm.parts import in_parts
 from coursepulse.sources.sinks import materialize
 
-MAX_REMEMBERED = 400_000  # words; beyond that the memory starts anew
+MAX_REMEMBERED = 600_000  # words; beyond that the memory starts anew
 MAX_REMEMBERED_BYTES = 64
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+# Byte-level vocabularies write bytes without a visible character as those from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+
+
 def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
@@ -41,11 +48,14 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, words: list[bytes]) -> None:
-        plain = [w for w in words if w.isalpha()]  # bytes: ASCII letters only, one run for the model
-        tokenize = self.tokenizer.model.tokenize
-        for w in plain:
-            self.known[w] = _packed([t.id for t in tokenize(w.decode())])
-        rest = [w for w in words if not w.isalpha()]
+        rest, tokenize = [], self.tokenizer.model.tokenize
+        for w in words:
+            text = w.decode()
+            # Composed lower-case letters only are one run that reaches the model as it is, byte by byte.
+            if text.isalpha() and text.islower() and is_normalized("NFC", text):
+                self.known[w] = _packed([t.id for t in tokenize(w.decode("latin-1").translate(_BYTE_SIGNS))])
+            else:
+                rest.append(w)
         for w, e in zip(rest, self.tokenizer.encode_batch([w.decode() for w in rest], add_special_tokens=False)):
             self.known[w] = _packed(e.ids)
 
@@ -57,7 +67,7 @@ class WordTokenizer:
         split = [t.lower().split() for t in texts]
         new = {w for words in split for w in words if w not in self.known}
         # A point or comma after a letter is a token run of its own.
-        ended = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha()]
+        ended = [w for w in new if w[-1:] in (b".", b",") and w[:-1].decode()[-1:].isalpha()]
         self._encode(list(({b".", b","} | new.difference(ended) | {w[:-1] for w in ended}) - self.known.keys()))
         for w in ended:
             self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
@@ -70,9 +80,8 @@ class WordTokenizer:
 @cache
 def _word_tokenizer(tokenizer_file: str) -> WordTokenizer:
     tokenizer = WordTokenizer(tokenizer_file)
-    if tokenizer.tokenizer.encode("Ab c.", add_special_tokens=False).ids != np.frombuffer(
-        b"".join(tokenizer.encode([b"Ab c."])), "<u4"
-    ).tolist():
+    probe = "Ab c. é"
+    if _packed(tokenizer.tokenizer.encode(probe, add_special_tokens=False).ids) != tokenizer.encode([probe.encode()])[0]:
         raise ValueError("this tokenizer does not encode words alone as it does in a text")
     return tokenizer
 
@@ -92,8 +101,8 @@ def token_pieces(
         tokenizer = _word_tokenizer(tokenizer_file)
         for b in batches:
             rows = []
-            encoded = tokenizer.encode([t or b"" for t in b.column(1).to_pylist()])
-            for doc_id, ids in zip(b.column(0).to_pylist(), encoded):
+            parts = in_parts([t or b"" for t in b.column(1).to_pylist()])
+            for doc_id, ids in zip(b.column(0).to_pylist(), (ids for part in parts for ids in tokenizer.encode(part))):
                 ids += end
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

@@ -19,6 +19,8 @@ import sentencepiece as spm
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.llm.parts import in_parts
+
 SPACE_MARK = "▁"
 MAX_REMEMBERED = 300_000  # words; beyond that the memory starts anew from the whole tokens
 MAX_REMEMBERED_BYTES = 64  # longer words are merged each time
@@ -90,8 +92,11 @@ def token_counts(
         counter = _counter(model_file)
         for b in batches:
             texts = [t or b"" for t in b.column(1).to_pylist()]
-            sizes, counts = pa.array(map(len, texts), pa.int64()), pa.array(counter.count(texts), pa.int64())
-            yield pa.RecordBatch.from_arrays([b.column(0), sizes, counts], ["doc_id", "n_bytes", "n_tokens"])
+            counts = [n for part in in_parts(texts) for n in counter.count(part)]
+            sizes = pa.array(map(len, texts), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), sizes, pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
+            )
 
     counted = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary")).mapInArrow(
         run, "doc_id long, n_bytes long, n_tokens long"
