@@ -34,5 +34,5 @@ def funding_group(code: Column) -> Column:
 
 
 def is_valid_grade(grade: Column) -> Column:
-    """Exactly one of the strings '2' to '5'; NULL counts as false."""
-    return F.coalesce(grade.isin(*VALID_GRADES), F.lit(False))
+    """Exactly one of the strings '2' to '5'; NULL for NULL, so that a filter on it reaches the scan."""
+    return grade.isin(*VALID_GRADES)

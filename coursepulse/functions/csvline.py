@@ -26,7 +26,7 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 # front of the line so that no match is empty.
 FIELD_WITH_SEPARATOR = r",(" + _FIELD + r")"
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Reasons a data line fails the load, in the order they are checked.
 REASON_FIELD_COUNT = "field_count"

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional point and digits,
 # optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A decimal number whose digits are all zero; any other number that becomes
 # 0.0 as a float has underflowed the float range.
-ZERO_PATTERN = r"^[+-]?0+(\.0+)?([eE][+-]?[0-9]+)?$"
+ZERO_PATTERN = r"^[+-]?0+(\.0+)?([eE][+-]?[0-9]+)?\z"
 
 
 # The largest finite 32-bit float.

@@ -1,8 +1,7 @@
-"""Joins of the large log table with small dimensions.
+"""Joins of the large log table with its dimensions.
 
-A dimension is broadcast only after its row count has been checked against a
-bound; beyond the bound the join is left to the planner (sort-merge or
-shuffled hash join, with adaptive execution re-planning at run time).
+No side is hinted: Spark broadcasts a dimension below its byte threshold and
+adaptive execution re-plans the join once the real sizes are known.
 """
 
 from __future__ import annotations
@@ -10,19 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint if its size is proven small, else unchanged."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-
 
 def with_department(logs: DataFrame, depts: DataFrame, how: str = "inner") -> DataFrame:
     """Log rows joined to ``departments`` on ``depart = id``; adds ``name``.
@@ -30,6 +16,6 @@ def with_department(logs: DataFrame, depts: DataFrame, how: str = "inner") -> Da
     ``depts`` is the id/name dimension.  Rows with a NULL or unknown ``depart``
     drop out of an inner join.
     """
-    dim = sized_broadcast(depts.select(F.col("id").alias("_dept_id"), F.col("name")))
+    dim = depts.select(F.col("id").alias("_dept_id"), F.col("name"))
     joined = logs.join(dim, logs["depart"] == dim["_dept_id"], how)
     return joined.drop("_dept_id")

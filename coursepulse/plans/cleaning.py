@@ -9,7 +9,7 @@ stored clean table is only published when every value converted.
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,6 @@ from coursepulse.session import new_work_path
 from coursepulse.sources.sinks import read_back, write_table
 from coursepulse.sources.tables import read_logs
 
-log = logging.getLogger(__name__)
-
 
 def _is_text(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, T.StringType)
@@ -86,8 +84,14 @@ def clean_logs(logs: DataFrame) -> DataFrame:
 
 
 def overall_avg_activity(clean: DataFrame) -> DataFrame:
-    """Unweighted mean of the cleaned ``s_all_avg`` over all rows."""
-    return clean.agg(F.avg(OVERALL_AVG_COLUMN).cast("double").alias("total_average_activity"))
+    """Unweighted mean of the cleaned ``s_all_avg`` over all rows.
+
+    The counts keep the other means in the plan, so a value there that cannot
+    be converted fails the job too.
+    """
+    every_mean_converts = F.greatest(*(F.count(c) for c in ACTION_AVG_COLUMNS)) >= 0
+    mean = F.when(every_mean_converts, F.avg(OVERALL_AVG_COLUMN).cast("double"))
+    return clean.agg(mean.alias("total_average_activity"))
 
 
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
@@ -96,19 +100,24 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def sample_rows(df: DataFrame, n: int = 5, seed: int | None = None) -> DataFrame:
+# Where a row read from Parquet files stands: its file and its number there.
+FILE_POSITION = ("_metadata.file_path", "_metadata.row_index")
+
+
+def sample_rows(df: DataFrame, n: int = 5, seed: int | None = None, position: Sequence[str] = ()) -> DataFrame:
     """``n`` rows drawn without replacement, each row equally likely.
 
-    Rows are ranked by a seeded 64-bit hash of their values, which does not
-    depend on how the input is partitioned, so a seed makes the draw
-    repeatable.  The top-n selection keeps n rows per task, never sorting the
-    whole table.
+    Rows are ranked by a seeded 64-bit hash of ``position``, columns that tell
+    all rows apart such as :data:`FILE_POSITION`.  Without them the values are
+    hashed, and rows that repeat share one draw.  Neither depends on how the
+    input is partitioned, so a seed makes the draw repeatable.  The top-n
+    selection keeps n rows per task, never sorting the whole table.
     """
     if seed is None:
         import random
 
         seed = random.SystemRandom().randrange(1 << 31)
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in position or df.columns])
     return df.withColumn("_draw", key).orderBy("_draw").limit(n).drop("_draw")
 
 
@@ -127,10 +136,11 @@ def persist_clean(spark: SparkSession, logs: DataFrame, path: str | None = None)
     return read_back(spark, target)
 
 
-def clean_portal_logs(spark: SparkSession, logs: DataFrame, path: str | None = None) -> DataFrame:
-    """Whole cleaning job: inspect five random raw rows, clean, store, report the overall mean."""
-    for row in sample_rows(logs, 5).collect():
-        log.info("raw sample row: %s", row.asDict())
+def clean_portal_logs(
+    spark: SparkSession, logs: DataFrame, path: str | None = None, position: Sequence[str] = ()
+) -> DataFrame:
+    """Whole cleaning job: show five random raw rows, clean, store, report the overall mean."""
+    sample_rows(logs, 5, position=position).show(truncate=False)
     stored = persist_clean(spark, logs, path)
     return overall_avg_activity(stored)
 
@@ -171,7 +181,7 @@ def overall_avg_activity_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_portal_logs_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_portal_logs(spark, read_logs(spark, root))
+    return clean_portal_logs(spark, read_logs(spark, root), position=FILE_POSITION)
 
 
 def preview_logs_job(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +189,7 @@ def preview_logs_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_logs_job(spark: SparkSession, root: str) -> DataFrame:
-    return sample_rows(read_logs(spark, root), 5, seed=42)
+    return sample_rows(read_logs(spark, root), 5, seed=42, position=FILE_POSITION)
 
 
 def dedupe_logs_job(spark: SparkSession, root: str) -> DataFrame:

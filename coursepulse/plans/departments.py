@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.codes import is_valid_grade
 from coursepulse.functions.dates import parse_attestation_date
-from coursepulse.operators.joins import sized_broadcast, with_department
+from coursepulse.operators.joins import with_department
 from coursepulse.operators.ordering import arg_max_per_group, top_k
 from coursepulse.schemas import EXCELLENT_GRADE, FAILING_GRADE
 from coursepulse.sources.tables import read_departments, read_logs
@@ -124,7 +124,7 @@ def shared_courses(logs: DataFrame, depts: DataFrame) -> DataFrame:
         .select("courseid", "depart")
         .distinct()
     )
-    dim = sized_broadcast(depts.select(F.col("id").alias("_known"), "name"))
+    dim = depts.select(F.col("id").alias("_known"), "name")
     marked = pairs.join(dim, pairs["depart"] == dim["_known"], "left")
     per_course = marked.groupBy("courseid").agg(
         F.count("depart").alias("_n_depts"),
@@ -181,7 +181,7 @@ def department_activity_summary(logs: DataFrame, depts: DataFrame) -> DataFrame:
 
 def unmatched_department_ids(logs: DataFrame, depts: DataFrame) -> DataFrame:
     """``depart`` values the dimension lacks, with their rows and distinct courses."""
-    ids = sized_broadcast(depts.select(F.col("id").alias("depart")).where(F.col("depart").isNotNull()))
+    ids = depts.select(F.col("id").alias("depart")).where(F.col("depart").isNotNull())
     unknown = logs.where(F.col("depart").isNotNull()).select("depart", "courseid").join(ids, "depart", "left_anti")
     return unknown.groupBy("depart").agg(
         F.count("*").alias("n_rows"), F.count_distinct("courseid").alias("n_courses")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.operators.components import bipartite_components
-from coursepulse.operators.joins import sized_broadcast
 from coursepulse.sources.tables import read_departments, read_logs
 
 
@@ -23,7 +22,7 @@ def department_course_components(logs: DataFrame, depts: DataFrame) -> DataFrame
     Nodes are department ids that match ``departments.id`` on a row with a
     course; two departments are linked when rows of one course carry both.
     """
-    ids = sized_broadcast(depts.select(F.col("id").alias("depart")).distinct())
+    ids = depts.select(F.col("id").alias("depart")).distinct()
     edges = (
         logs.where(F.col("courseid").isNotNull() & F.col("depart").isNotNull())
         .select("depart", "courseid")

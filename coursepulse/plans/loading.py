@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 
 from coursepulse.functions import csvline
 from coursepulse.functions.decimals import convertible_real, lenient_real
-from coursepulse.operators.joins import sized_broadcast
 from coursepulse.schemas import (
     ACTION_AVG_COLUMNS,
     AVG_COLUMNS,
@@ -147,7 +146,7 @@ def late_export_files(lines: DataFrame) -> DataFrame:
     """
     # One row per file; stored so the parse runs once for its three uses.
     spans = materialize(_file_week_spans(lines), "file_week_spans")
-    thresholds = sized_broadcast(spans.select(F.col("max_week").alias("threshold")).distinct())
+    thresholds = spans.select(F.col("max_week").alias("threshold")).distinct()
     points = spans.join(thresholds, F.col("threshold") < F.col("min_week")).select(
         "threshold", "file_modified", F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("file_name"),
         F.lit(None).cast("int").alias("max_week"),
@@ -223,6 +222,8 @@ def load_portal_exports(
     removed, so no partial tables remain, and the error is raised.
     """
     target = path or new_work_path(spark, "portal_load")
+    if _exists(spark, target):
+        raise FileExistsError(f"{target} holds an earlier load")
     try:
         write_table(load_departments_strict(department_lines), f"{target}/departments")
         write_table(load_logs_strict(log_lines), f"{target}/user_logs")
@@ -238,6 +239,11 @@ def load_portal_exports(
     return counts[0].unionByName(counts[1])
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete ``path``, a folder created by the current job run."""
     jvm = spark.sparkContext._jvm

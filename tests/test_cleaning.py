@@ -119,3 +119,24 @@ def test_sample_rows_are_spread(spark):
     for seed in range(40):
         seen.update(r[0] for r in cleaning.sample_rows(df, 5, seed=seed).collect())
     assert len(seen) > 100
+
+
+def test_every_row_is_equally_likely(spark, tmp_path):
+    # Made up: one row beside nine that repeat each other.
+    spark.createDataFrame([(1,)] + [(2,)] * 9, "courseid int").coalesce(1).write.parquet(str(tmp_path / "t"))
+    rows = spark.read.parquet(str(tmp_path / "t"))
+    drawn = [cleaning.sample_rows(rows, 1, seed=s, position=cleaning.FILE_POSITION).first()[0] for s in range(60)]
+    assert 1 <= drawn.count(1) <= 14
+
+
+def test_mean_fails_where_cleaning_fails(spark):
+    values = {"s_all_avg": "1,5", "s_course_viewed_avg": "abc"}
+    logs = spark.createDataFrame([tuple(values.get(c) for c in LOG_COLUMN_NAMES)], RAW_LOG_SCHEMA)
+    with pytest.raises(Exception, match="cannot convert s_course_viewed_avg"):
+        cleaning.overall_avg_activity(cleaning.clean_logs(logs)).collect()
+
+
+def test_line_break_after_a_number_is_an_error(spark):
+    logs = spark.createDataFrame([tuple({"s_all_avg": "1,5\n"}.get(c) for c in LOG_COLUMN_NAMES)], RAW_LOG_SCHEMA)
+    with pytest.raises(Exception, match="cannot convert s_all_avg"):
+        cleaning.clean_logs(logs).collect()

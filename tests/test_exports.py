@@ -208,6 +208,9 @@ def test_portal_load_counts(spark, tmp_path):
     depts = dept_lines(spark, ["1,A", "2,B", "3,C"])
     got = dict(tuple(r) for r in loading.load_portal_exports(spark, logs, depts, str(tmp_path / "p")).collect())
     assert got == {"user_logs": 2, "departments": 3}
+    with pytest.raises(FileExistsError):
+        loading.load_portal_exports(spark, logs, depts, str(tmp_path / "p"))
+    assert spark.read.parquet(str(tmp_path / "p" / "user_logs")).count() == 2
 
 
 def test_late_files_against_pairs(spark):

@@ -49,6 +49,14 @@ def test_clusters_cover_every_pair(logs):
     assert 1 < clusters.select("cluster").distinct().count() <= 4
 
 
+def test_forecast_covers_every_course_and_remaining_week(spark, tables_dir, logs):
+    cut = logs.where("num_week < 20")
+    fc = models.weekly_activity_forecast(cut, read_log_lines(spark, tables_dir).where("false")).collect()
+    courses = {r[0] for r in cut.where("courseid IS NOT NULL AND s_all IS NOT NULL").select("courseid").distinct().collect()}
+    assert {(r["courseid"], r["num_week"]) for r in fc} == {(c, w) for c in courses for w in range(20, 27)}
+    assert all(r["actual_avg_s_all"] is None and r["forecast_avg_s_all"] >= 0 for r in fc)
+
+
 def test_forecast_is_finite(spark, tables_dir, logs):
     fc = models.weekly_activity_forecast(logs, read_log_lines(spark, tables_dir)).collect()
     assert fc and all(r["forecast_avg_s_all"] >= 0 and math.isfinite(r["forecast_avg_s_all"]) for r in fc)
