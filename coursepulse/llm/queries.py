@@ -64,10 +64,11 @@ def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
         place = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(place, ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     found = F.col("found")
-    counts = [
-        F.size(F.filter(found, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS
-    ]
+    counts = [count(kind) for kind in KINDS]
     plain = F.filter(found, lambda s: ~s["disguised"])
     return find_personal_data(read_table(spark, root, "documents")).select(
         "doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(found).alias("spans")

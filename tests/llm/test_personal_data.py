@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
+from coursepulse.llm import queries
 from coursepulse.llm.personal_data import KINDS, find_personal_data, mask_personal_data, masked, personal_spans, plain_spans
 
 
@@ -53,3 +55,14 @@ def test_tables_with_odd_rows(spark):
     assert texts == ["[EMAIL] and [PHONE]", None, "", "", "x" * 100_000 + " [IP]"]
     assert find_personal_data(docs.limit(0)).count() == mask_personal_data(docs.limit(0)).count() == 0
     assert masked("card 4111 1111 1111 1111.") == "card [CARD]." and len(KINDS) == 4
+
+
+def test_counts_and_places_of_a_table(spark, tmp_path):
+    texts = ["a@b.org, 10.0.0.1, +1 (202) 555-0100 and c@d.org", "jane at example dot org or x@y.org", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r for r in queries.personal_data_job(spark, str(tmp_path)).collect()}
+    places = {i: ",".join(":".join(map(str, s)) for s in plain_spans(t or "")) for i, t in enumerate(texts)}
+    assert [got[i]["base_sha256"] for i in range(3)] == [hashlib.sha256(places[i].encode()).hexdigest() for i in range(3)]
+    assert tuple(got[0])[1:5] == (2, 1, 0, 1) and got[0]["spans"] == places[0]
+    assert got[1]["n_email"] == 2 and got[1]["spans"] == "email:0:23,email:27:34"
+    assert tuple(got[2])[1:5] == (0, 0, 0, 0) and got[2]["spans"] == ""
