@@ -1,7 +1,8 @@
 """Loading the landed CSV exports into tables.
 
 Export files land as rows of raw lines (``log_csv_lines``,
-``department_csv_lines``).  The jobs here parse them by position with the
+``department_csv_lines``) or as CSV files, which
+:func:`coursepulse.sources.csv_files.read_csv_lines` gives as such rows.  The jobs here parse them by position with the
 load rules of the portal database (see :mod:`coursepulse.functions.csvline`):
 
 * strict loads that fail the job on the first bad line or key violation;
@@ -66,10 +67,7 @@ def load_logs_with_quarantine(spark: SparkSession, lines: DataFrame, path: str |
     from the same scan.  Returns ``(good_rows, bad_lines)`` as read back.
     """
     target = path or new_work_path(spark, "log_load")
-    classified = exports.parse_log_lines(lines).withColumn(
-        "load_status", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
-    )
-    classified = classified.drop("is_data", "_task")
+    classified = exports.with_load_status(lines)
     write_table(classified, target, partition_by=["load_status"])
     stored = spark.read.schema(classified.schema).parquet(target)
     good = stored.where(F.col("load_status") == "good").select(*LOG_COLUMN_NAMES, *SOURCE_COLUMNS)

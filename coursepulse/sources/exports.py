@@ -104,6 +104,12 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     return classify_log_lines(lines, only_data=True)
 
 
+def with_load_status(lines: DataFrame) -> DataFrame:
+    """Every data line parsed once, with ``load_status`` good or bad to partition a write by."""
+    status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
+    return parse_log_lines(lines).withColumn("load_status", status).drop("is_data", "_task")
+
+
 def good_log_rows(lines: DataFrame) -> DataFrame:
     """The 22 log columns plus the source line keys for lines that pass the load."""
     parsed = parse_log_lines(lines)
