@@ -110,3 +110,8 @@ def test_approx_counts_on_odd_rows(spark, odd_dir):
             approx.approx_courses_per_department(odd_logs, odd_depts), ["name"], "course_count", "approx_course_count")
     exact = odd_logs.where("num_week IS NOT NULL").groupBy("num_week").agg(F.count_distinct("userid").alias("n"))
     _within(exact, approx.approx_students_per_week(odd_logs), ["num_week"], "n", "approx_students")
+
+
+def test_weeks_after_the_semester_change_no_feature(logs):
+    pairs = models.pair_features(logs.where("num_week <= 26"))
+    assert pairs.exceptAll(models.pair_features(logs)).count() == 0
