@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from coursepulse.plans import cleaning, departments, reports
+from coursepulse.plans import cleaning, departments, jobs, reports
 from coursepulse.schemas import DEPARTMENT_SCHEMA, LOG_COLUMN_NAMES, RAW_LOG_SCHEMA
 
 SHOWN = [
@@ -119,3 +119,25 @@ def test_empty_input_gives_no_rows(spark, depts):
     assert rows(reports.most_active_student(empty)) == []
     assert rows(departments.department_most_courses(empty, depts)) == []
     assert rows(departments.department_most_excellent(empty, depts)) == []
+
+
+def test_report_answers_every_task_in_full(spark, logs, depts, tmp_path):
+    report = jobs.portal_lab_report(spark, logs, depts, str(tmp_path / "clean")).collect()
+    answers = {}
+    for r in sorted(report, key=lambda r: (r["task"], r["rank"] or 0, r["item"])):
+        answers.setdefault(r["task"], []).append((r["rank"], r["item"], r["value"]))
+    preview = answers.pop("1_cleaned_preview")
+    assert [p[:2] for p in preview[:3]] == [(1, "10 | 1 | 6"), (2, "10 | 1 | 7"), (3, "10 | 2 | 6")]
+    assert len(preview) == 9 and all(p[2].count(" | ") == len(LOG_COLUMN_NAMES) - 4 for p in preview)
+    funding = answers.pop("9_peak_activity_by_funding")
+    assert [f[0] for f in funding] == list(range(1, len(funding) + 1)) and funding[0][1].endswith("| 6")
+    assert answers == {
+        "2_department_count": [(None, "departments", "5")],
+        "3_courses_per_department": [(1, "Beta", "3"), (2, "Alpha", "1")],
+        "4_shared_courses": [(None, "10", "Alpha, Beta"), (None, "20", "Beta")],
+        "5_students_per_grade": [(1, "2", "1"), (2, "3", "1"), (3, "4", "1"), (4, "5", "2")],
+        "6_most_active_student": [(None, "5", "NULL")],
+        "7_weekly_avg_activity": [(1, "6", "24.0"), (2, "7", "16.0"), (3, "8", "NULL")],
+        "8_department_most_excellent": [(None, "Alpha", "1")],
+        "8_department_most_failing": [(None, "Beta", "1")],
+    }
