@@ -4,8 +4,8 @@ Equal vectors with one label are first folded into one.  Each tree splits space
 again and again by a random direction at the middle of its values; vectors near
 a split go to both sides, so near pairs seldom part, and several trees make up
 for those that do.  The upper splits are fitted on a bounded sample and applied
-to all vectors, which deals them to leaves; a leaf that is still large is split
-on inside its task.  Vectors are compared only within leaves and labels, and
+to all vectors, which deals them to leaves.  Spark halves a leaf too large for
+one task again and again; smaller ones are split on inside their task.  Vectors are compared only within leaves and labels, and
 each leaf reports which of its vectors hang together, not its pairs.
 
 Every link of a vector lies inside its component, so the links are counted
@@ -34,6 +34,7 @@ OVERLAP = 0.05  # share of a node's vectors on either side of a split that go to
 LEAF = 512  # vectors compared at once
 MAX_SAMPLE = 20_000  # vectors that the upper splits are fitted on
 MAX_DEPTH = 8  # of the upper splits
+TASK_ROWS = 50_000  # vectors of a leaf that go to one task
 BLOCK = 1024  # members of a component compared with its outer ones at once
 
 
@@ -97,6 +98,39 @@ def _leaf_edges(rows: np.ndarray, at: np.ndarray, least: float, rng: np.random.G
         yield from _leaf_edges(rows, half, least, rng)
 
 
+def _halved(dealt: DataFrame) -> DataFrame:
+    """``dealt`` with every leaf split by random directions until none has more than ``TASK_ROWS`` vectors."""
+    level, key = 0, ["leaf", "label"]
+    while True:
+        stored = materialize(dealt, "leaves")
+        large = stored.groupBy(*key).count().where(F.col("count") > TASK_ROWS).select(*key)
+        if large.isEmpty():
+            return stored
+
+        def project(batches: Iterator[pa.RecordBatch], level: int = level) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                rows, tree = _matrix(b.column("embedding")), b.column("leaf").to_numpy() % TREES
+                directions = [np.random.default_rng([level, t, TREES]).normal(size=rows.shape[1]) for t in range(TREES)]
+                values = np.einsum("ij,ij->i", rows, np.array(directions)[tree])
+                yield pa.RecordBatch.from_arrays([*b.columns, pa.array(values)], [*b.schema.names, "value"])
+
+        valued = stored.mapInArrow(project, stored.withColumn("value", F.lit(0.0)).schema)
+        # Parallel vectors have one value; a trace of their hash parts them, and the overlap keeps them linked.
+        trace = F.pmod(F.xxhash64("rep"), F.lit(1 << 20)) / float(1 << 20) * 1e-9
+        valued = valued.withColumn("value", F.col("value") + trace)
+        cuts = valued.join(large, key, "left_semi").groupBy(*key).agg(
+            F.percentile_approx("value", [0.5 - OVERLAP, 0.5 + OVERLAP], 1000).alias("cuts")
+        )
+
+        def half(side: int) -> Column:
+            return F.pmod(F.xxhash64("leaf", F.lit(side)), F.lit(1 << 48)) * TREES + F.col("leaf") % TREES
+
+        left, right = F.when(F.col("value") <= F.col("cuts")[1], half(0)), F.when(F.col("value") >= F.col("cuts")[0], half(1))
+        leaves = F.when(F.col("cuts").isNull(), F.array("leaf")).otherwise(F.array_compact(F.array(left, right)))
+        dealt = valued.join(cuts, key, "left").withColumn("leaf", F.explode(leaves)).select(*stored.columns)
+        level += 1
+
+
 def _joined(vectors: DataFrame, least: float) -> DataFrame:
     """Edges ``(a, b)`` between ``rep`` of vectors that hang together in some leaf."""
     largest = vectors.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
@@ -128,6 +162,8 @@ def _joined(vectors: DataFrame, least: float) -> DataFrame:
     kind = narrow.schema["embedding"].dataType.simpleString()
     schema = f"leaf long, rep long, label {narrow.schema['label'].dataType.simpleString()}, embedding {kind}"
     dealt = narrow.mapInArrow(deal, schema) if depth else narrow.withColumn("leaf", F.lit(0).cast("long"))
+    if largest[0] > LEAF << MAX_DEPTH:
+        dealt = _halved(dealt)
     return dealt.groupBy("leaf", "label", F.size("embedding")).applyInArrow(compare, "a long, b long").distinct()
 
 

@@ -49,3 +49,20 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert len(got) == len(expected)
     assert sum(a == b for a, b in zip(got, expected)) >= 0.99 * len(expected)
     assert near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_leaves_too_large_for_a_task_are_halved(spark, monkeypatch):
+    monkeypatch.setattr(module, "LEAF", 64)
+    monkeypatch.setattr(module, "MAX_DEPTH", 1)
+    monkeypatch.setattr(module, "TASK_ROWS", 150)
+    rng = np.random.default_rng(3)
+    line = rng.normal(size=16)
+    vectors = [(line * (1 + i)).tolist() for i in range(250)]  # parallel, so no direction parts them
+    for _ in range(100):
+        center = rng.normal(size=16)
+        vectors += [(center + rng.normal(size=16) * 0.05).tolist() for _ in range(3)]
+    rows = [(i, v, 1) for i, v in enumerate(vectors)]
+    got = sorted(map(tuple, near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()), key=repr)
+    expected = brute_force(rows)
+    assert len(got) == len(expected)
+    assert sum(a == b for a, b in zip(got, expected)) >= 0.99 * len(expected)
