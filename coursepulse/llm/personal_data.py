@@ -40,8 +40,8 @@ _DISGUISE = re.compile(
     rf"|\b(?P<digit>{_DIGIT_WORD})\b|(?P<foreign>{_FOREIGN.pattern})",
     re.IGNORECASE,
 )
-# What a text must hold, in lower case, for a disguise other than a foreign character.
-_HINT = re.compile(rf"\bdot\b|[\[({{<]\s*at\s*[\])}}>]|\b(?:{_DIGIT_WORD})[\s-]+(?:{_DIGIT_WORD})\b")
+# One of these stands in every disguise other than a foreign character.
+_HINT = re.compile(rf"\b(?:dot|plus|{_DIGIT_WORD})\b|[\[({{<]\s*at\b", re.IGNORECASE)
 
 
 class Span(NamedTuple):
@@ -116,7 +116,7 @@ def personal_spans(text: str) -> list[Span]:
     """Plain spans and, where they overlap none of these, disguised ones; by kind, then by start."""
     plain = plain_spans(text)
     spans = [Span(*s, False) for s in plain]
-    if _HINT.search(text.lower()) or not text.isascii() and _FOREIGN.search(text):
+    if _HINT.search(text) or not text.isascii() and _FOREIGN.search(text):
         clear, pieces = normalised(text)
         places = [p[0] for p in pieces]
         for kind, a, b in plain_spans(clear):

@@ -46,6 +46,19 @@ def test_disguised_identifiers_map_back():
         assert personal_spans(clean) == []
 
 
+def test_each_disguise_is_found_in_a_text_of_its_own():
+    for hidden, kind in [
+        ("plus 1 415 555 0100", "phone"),
+        ("+1 415 five 55 0100", "phone"),
+        ("4111 1111 1111 111 one", "card"),
+        ("10.20.30.four", "ip"),
+        ("jane(at)example.org", "email"),
+        ("jane@example dot org", "email"),
+        ("jane@exаmple.org", "email"),  # Cyrillic а
+    ]:
+        assert masked(f"Use {hidden}, please.") == f"Use [{kind.upper()}], please.", hidden
+
+
 def test_tables_with_odd_rows(spark):
     rows = [(1, "a@b.org and +1 (202) 555-0100", 0), (None, None, 0), (2, "", 0), (2, "", 0), (3, "x" * 100_000 + " 10.0.0.1", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, found int")
