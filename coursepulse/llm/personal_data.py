@@ -113,7 +113,11 @@ def normalised(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
 
 
 def personal_spans(text: str) -> list[Span]:
-    """Plain spans and, where they overlap none of these, disguised ones; by kind, then by start."""
+    """Plain spans, and disguised ones that no plain one holds whole; by kind, then by start.
+
+    A plain span can be a fragment of an identifier that is disguised in part;
+    then both are there, and the disguised one covers the identifier.
+    """
     plain = plain_spans(text)
     spans = [Span(*s, False) for s in plain]
     if _HINT.search(text) or not text.isascii() and _FOREIGN.search(text):
@@ -127,7 +131,7 @@ def personal_spans(text: str) -> list[Span]:
             start += 0 if changed else a - at
             at, piece_start, end, changed = pieces[last]
             end = end if changed else piece_start + b - at
-            if all(end <= s or e <= start for _, s, e in plain):
+            if not any(s <= start and end <= e for _, s, e in plain):
                 spans.append(Span(kind, start, end, True))
     return sorted(spans, key=lambda s: (KINDS.index(s.kind), s.start))
 

@@ -59,6 +59,17 @@ def test_each_disguise_is_found_in_a_text_of_its_own():
         assert masked(f"Use {hidden}, please.") == f"Use [{kind.upper()}], please.", hidden
 
 
+def test_masks_cover_identifiers_disguised_in_part():
+    for hidden, fragment, kind in [
+        ("mаry@example.org", "ry@example.org", "email"),  # Cyrillic а
+        ("jane (dot) doe@example.org", "doe@example.org", "email"),
+        ("+1 415 555 01 two three", "+1 415 555 01", "phone"),
+    ]:
+        text = f"Use {hidden}, please."
+        assert {(text[s.start : s.end], s.disguised) for s in personal_spans(text)} == {(hidden, True), (fragment, False)}
+        assert masked(text) == f"Use [{kind.upper()}], please."
+
+
 def test_tables_with_odd_rows(spark):
     rows = [(1, "a@b.org and +1 (202) 555-0100", 0), (None, None, 0), (2, "", 0), (2, "", 0), (3, "x" * 100_000 + " 10.0.0.1", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, found int")
