@@ -11,7 +11,7 @@ each leaf reports which of its vectors hang together, not its pairs.
 Every link of a vector lies inside its component, so the links are counted
 there and none is missed that joins a component.  Vectors within half the
 linking angle of the component's first vector are all linked to each other and
-need no comparison; only the others are compared, in blocks.
+need no comparison; only the others are compared, in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ LEAF = 512  # vectors compared at once
 MAX_SAMPLE = 20_000  # vectors that the upper splits are fitted on
 MAX_DEPTH = 8  # of the upper splits
 TASK_ROWS = 50_000  # vectors of a leaf that go to one task
-BLOCK = 1024  # members of a component compared with its outer ones at once
+BLOCK = 1024  # members of a component compared with outer ones at once
+MAX_BLOCK = 8 * BLOCK  # about as many members, and outer ones, go to one task
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -175,25 +176,44 @@ def _cosine(a: Column, b: Column) -> Column:
     return dot(a, b) / F.sqrt(dot(a, a)) / F.sqrt(dot(b, b))
 
 
+def _block_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members and outer members, each dealt to blocks and copied to all pairs ``(block, outer_block)`` of theirs."""
+
+    def blocks(size: str) -> Column:
+        # Small components are spread over more tasks; in large ones larger blocks need fewer copies.
+        return F.least(F.ceil(F.col(size) / BLOCK), F.greatest(F.lit(MAX_BLOCK // BLOCK), F.ceil(F.col(size) / MAX_BLOCK)))
+
+    def own(size: str) -> Column:
+        return F.pmod(F.xxhash64("rep"), blocks(size))
+
+    def each(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), blocks(size) - 1))
+
+    columns = ("component", "rep", "copies", "embedding", "inner")
+    dealt = members.where("has_outer").select(*columns, own("members").alias("block"), each("outers").alias("outer_block"))
+    outer = members.where("NOT inner").select(*columns, own("outers").alias("outer_block"), each("members").alias("block"))
+    return dealt, outer
+
+
 def _outer_links(members: DataFrame, least: float) -> DataFrame:
-    """``(rep, links)``: linked copies of other vectors where one of the two is an outer member."""
-    blocks = F.ceil(F.col("members") / BLOCK)
-    outer = members.where("NOT inner").select("component", "rep", "copies", "embedding", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"))
-    dealt = members.where("has_outer").select(
-        "component", "rep", "copies", "embedding", "inner", F.pmod(F.xxhash64("rep"), blocks).alias("block")
-    )
+    """``(rep, links)``: linked copies of other vectors where one of the two is an outer member; a ``rep`` can have several rows."""
+    dealt, outer = _block_pairs(members)
 
     def compare(own: pa.Table, others: pa.Table) -> pa.Table:
         if not len(own) or not len(others):
             return pa.table({"rep": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})
         a, b = own["rep"].to_numpy(), others["rep"].to_numpy()
-        near = _matrix(own["embedding"].combine_chunks()) @ _matrix(others["embedding"].combine_chunks()).T >= least
-        near &= a[:, None] != b[None, :]
-        inner = own["inner"].to_numpy()
-        links = [(near @ others["copies"].to_numpy())[inner], own["copies"].to_numpy() @ near]
-        return pa.table({"rep": np.concatenate([a[inner], b]), "links": np.concatenate(links)})
-
-    keys = ("component", "block")
+        rows, columns = _matrix(own["embedding"].combine_chunks()), _matrix(others["embedding"].combine_chunks()).T
+        inner, copies, other_copies = own["inner"].to_numpy(), own["copies"].to_numpy(), others["copies"].to_numpy()
+        of_own, of_others = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        for at in range(0, len(a), BLOCK):
+            part = slice(at, at + BLOCK)
+            near = (rows[part] @ columns >= least) & (a[part, None] != b[None, :])
+            of_own[part] = near @ other_copies
+            of_others += copies[part] @ near
+        return pa.table({"rep": np.concatenate([a[inner], b]), "links": np.concatenate([of_own[inner], of_others])})
+
+    keys = ("component", "block", "outer_block")
     return dealt.groupBy(*keys).cogroup(outer.groupBy(*keys)).applyInArrow(compare, "rep long, links long")
 
 
@@ -227,6 +247,7 @@ def near_vectors(
     near = grouped.join(first, grouped["component"] == first["of"]).withColumn("inner", _cosine(v, F.col("center")) >= angle)
     sizes = near.groupBy("component").agg(
         F.count("*").alias("members"),
+        F.count_if(~F.col("inner")).alias("outers"),
         F.sum(F.when(F.col("inner"), F.col("copies")).otherwise(0)).alias("inner_copies"),
         (~F.every("inner")).alias("has_outer"),
     )

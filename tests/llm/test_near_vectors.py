@@ -66,3 +66,22 @@ def test_leaves_too_large_for_a_task_are_halved(spark, monkeypatch):
     expected = brute_force(rows)
     assert len(got) == len(expected)
     assert sum(a == b for a, b in zip(got, expected)) >= 0.99 * len(expected)
+
+
+def test_no_task_holds_all_outer_members(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 16)
+    monkeypatch.setattr(module, "MAX_BLOCK", 64)
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(1500, 3))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    inner, copies = rng.random(1500) < 0.2, rng.integers(1, 4, 1500)
+    outers = int((~inner).sum())
+    members = spark.createDataFrame(
+        [(0, i, int(copies[i]), rows[i].tolist(), bool(inner[i]), True, 1500, outers) for i in range(1500)],
+        "component long, rep long, copies long, embedding array<double>, inner boolean, has_outer boolean, members long, outers long",
+    )
+    for side in module._block_pairs(members):
+        assert side.groupBy("component", "block", "outer_block").count().agg({"count": "max"}).first()[0] < 2 * 64
+    near = (rows @ rows.T >= 0.9) & ~np.eye(1500, dtype=bool) & ~(inner[:, None] & inner[None, :])
+    got = {r["rep"]: r["n"] for r in module._outer_links(members, 0.9).groupBy("rep").agg({"links": "sum"}).toDF("rep", "n").collect()}
+    assert [got.get(i, 0) for i in range(1500)] == (near @ copies).tolist()
