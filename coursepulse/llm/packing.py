@@ -63,8 +63,9 @@ class WordTokenizer:
         """Little-endian 32-bit ids of each UTF-8 text."""
         if len(self.known) > MAX_REMEMBERED:
             self.known.clear()
-        # Lower-casing ASCII first changes no id, as the tokenizer does it anyway.
-        split = [t.lower().split() for t in texts]
+        # Lower-casing ASCII first changes no id, as the tokenizer does it anyway, but for special
+        # tokens such as <|endoftext|>, which it looks for before that.
+        split = [[w if b"<|" in w else w.lower() for w in t.split()] if b"<|" in t else t.lower().split() for t in texts]
         new = {w for words in split for w in words if w not in self.known}
         # A point or comma after a letter is a token run of its own.
         ended = [w for w in new if w[-1:] in (b".", b",") and w[:-1].decode()[-1:].isalpha()]

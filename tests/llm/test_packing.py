@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from coursepulse.llm.packing import pack_documents, packing_plan
+from coursepulse.llm.packing import WordTokenizer, pack_documents, packing_plan
 
 
 def test_plan_uses_every_piece_once():
@@ -61,3 +61,11 @@ def test_documents_round_trip(spark):
         assert at <= capacity
     assert len(sequences) <= math.ceil(total / capacity) + 3
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), file).count() == 0
+
+
+def test_special_tokens_count_in_their_own_case_only():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, words = Tokenizer.from_file(file), WordTokenizer(file)
+    for text in ("Go <|ENDOFTEXT|> On", "Go <|endoftext|> On", "A<|EndOfText|>, b"):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert words.encode([text.encode()]) == [np.array(ids, "<u4").tobytes()]
