@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.llm.exact_copies import exact_copies
+from coursepulse.llm.lexical_search import search_documents
 from coursepulse.llm.minhash import neighbour_likeness
 from coursepulse.llm.mixing import draw_mixture
 from coursepulse.llm.near_vectors import near_vectors
@@ -103,3 +105,13 @@ def near_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 or more words that a document shares with an earlier one."""
     return shared_passages(read_table(spark, root, "documents"), min_words=50, similarity=0.8)
+
+
+def exact_copies_job(spark: SparkSession, root: str) -> DataFrame:
+    """The document with the largest id of each group of equal texts."""
+    return exact_copies(read_table(spark, root, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def benchmark_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
