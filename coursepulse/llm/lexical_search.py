@@ -33,7 +33,7 @@ from coursepulse.operators.ordering import top_k_per_group
 from coursepulse.sources.sinks import materialize, store
 
 BLOCK = 128
-SHARD_TERMS = 4_000_000
+SHARD_TERMS = 2_000_000
 QUERIES_AT_ONCE = 256
 
 # A term is a run of letters, digits and anything beyond ASCII; only A to Z lose their case.
@@ -277,17 +277,21 @@ def search_documents(
     n_docs, n_terms = size[0] or 0, size[1] or 0
 
     words = F.regexp_extract_all(F.translate(query_text_col, UPPER, LOWER), F.lit(TERM), 0)
-    asked = queries.where(F.col(query_id_col).isNotNull()).select(
-        F.col(query_id_col).cast("long").alias("query"), F.explode(words).alias("term")
-    ).distinct()
-    parts = max(1, -(-asked.select("query").distinct().count() // QUERIES_AT_ONCE))
-    dealt = asked.groupBy("term", F.pmod("query", F.lit(parts)).cast("int").alias("part")).agg(
+    # Spark knows the size of a stored table, so it broadcasts the terms if they are few and leaves the index in place.
+    asked = store(
+        queries.where(F.col(query_id_col).isNotNull()).select(
+            F.col(query_id_col).cast("long").alias("query"), F.explode(words).alias("term")
+        ).distinct(),
+        "query_terms",
+    )
+    parts = max(1, -(-asked.df.select("query").distinct().count() // QUERIES_AT_ONCE))
+    dealt = asked.df.groupBy("term", F.pmod("query", F.lit(parts)).cast("int").alias("part")).agg(
         F.collect_list("query").alias("queries")
     )
     weight = F.floor(1000 * F.log((2.0 * n_docs + 2) / (2 * F.sum("documents") + 1)))
-    weights = index.df.join(asked.select("term").distinct(), "term", "left_semi").groupBy("term").agg(weight.alias("weight"))
-    weighed = dealt.join(weights, "term")
-    lists = index.df.join(weighed, "term").withColumn("queries", F.when(F.col("block") == 0, F.col("queries")))
+    weights = index.df.join(asked.df.select("term"), "term", "left_semi").groupBy("term").agg(weight.alias("weight"))
+    weighed = store(dealt.join(weights, "term"), "weighed_terms")
+    lists = index.df.join(weighed.df, "term").withColumn("queries", F.when(F.col("block") == 0, F.col("queries")))
     whole = index.df.where(shards).select(
         "*",
         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
@@ -303,6 +307,6 @@ def search_documents(
     ranked = top_k_per_group(best.df, ["query"], [F.desc("score"), F.asc("doc_id")], k)
     doc_id = F.when(F.col("doc_id") != FIRST, F.col("doc_id")).alias("doc_id")
     answers = materialize(ranked.select(F.col("query").alias(query_id_col), "rank", doc_id, "score"), "search_answers")
-    index.drop()
-    best.drop()
+    for table in (index, asked, weighed, best):
+        table.drop()
     return answers
