@@ -1,11 +1,10 @@
 """Loading the landed CSV exports into tables.
 
-Export files land as rows of raw lines (``log_csv_lines``,
-``department_csv_lines``) or as CSV files, which
-:func:`coursepulse.sources.csv_files.read_csv_lines` gives as such rows.  The jobs here parse them by position with the
-load rules of the portal database (see :mod:`coursepulse.functions.csvline`):
+Exports are CSV files, or tables of their raw lines (``log_csv_lines``,
+``department_csv_lines``).  The jobs here parse them by position with the load
+rules of the portal database (see :mod:`coursepulse.functions.csvline`):
 
-* strict loads that fail the job on the first bad line or key violation;
+* strict loads that fail the job on the first bad record or key violation;
 * a quarantining load that keeps good lines and sets bad ones aside;
 * an incremental load that appends newly landed files exactly once;
 * an upsert that merges export lines into the cleaned table by key;
@@ -27,6 +26,7 @@ from pyspark.sql import types as T
 
 from coursepulse.functions import csvline
 from coursepulse.functions.decimals import convertible_real, lenient_real
+from coursepulse.plans.quality import table_row_counts
 from coursepulse.schemas import (
     ACTION_AVG_COLUMNS,
     AVG_COLUMNS,
@@ -36,7 +36,9 @@ from coursepulse.schemas import (
 )
 from coursepulse.session import new_work_path
 from coursepulse.sources import exports
-from coursepulse.sources.sinks import materialize, overwrite_partitions, read_back, write_table
+from coursepulse.sources.csv_files import read_csv_records
+from coursepulse.sources.published import is_published, publish, read_published
+from coursepulse.sources.sinks import file_system, materialize, overwrite_partitions, read_back, write_table
 from coursepulse.sources.tables import read_department_lines, read_log_lines, read_logs
 
 log = logging.getLogger(__name__)
@@ -210,45 +212,36 @@ def store_latest_departments(spark: SparkSession, lines: DataFrame, path: str |
     return read_back(spark, f"{target}/departments")
 
 
+def load_logs_csv(spark: SparkSession, files: str | list[str]) -> DataFrame:
+    """The raw log table from CSV files, as stored; one bad record fails the load and leaves nothing."""
+    return materialize(load_logs_strict(read_csv_records(spark, files)), "user_logs")
+
+
+def load_departments_csv(spark: SparkSession, files: str | list[str]) -> DataFrame:
+    """The department table from CSV files, as stored; a bad record, or a NULL or repeated id, fails the load."""
+    return materialize(load_departments_strict(read_csv_records(spark, files)), "departments")
+
+
 def load_portal_exports(
-    spark: SparkSession, log_lines: DataFrame, department_lines: DataFrame, path: str | None = None
+    spark: SparkSession, log_files: str | list[str], department_files: str | list[str], path: str | None = None
 ) -> DataFrame:
-    """Whole load job: strict loads of both exports into raw tables, then their row counts.
+    """Whole load job: both raw tables from their CSV files, published together, and their row counts.
 
-    The department table is written first (it is small and fails fast), then
-    the log table.  If either load fails, the folder this run created is
-    removed, so no partial tables remain, and the error is raised.
+    :func:`coursepulse.sources.published.read_published` reads the tables at
+    ``path``.  If a record of either table is bad, or the job is stopped, there
+    is nothing to read.  An earlier load at ``path`` stays and fails the job.
     """
     target = path or new_work_path(spark, "portal_load")
-    if _exists(spark, target):
+    if is_published(spark, target):
         raise FileExistsError(f"{target} holds an earlier load")
-    try:
-        write_table(load_departments_strict(department_lines), f"{target}/departments")
-        write_table(load_logs_strict(log_lines), f"{target}/user_logs")
-    except Exception:
-        _remove_own_folder(spark, target)
-        raise
-    counts = [
-        read_back(spark, f"{target}/{name}").agg(F.count("*").alias("n_rows")).select(
-            F.lit(name).alias("table_name"), "n_rows"
-        )
-        for name in ("user_logs", "departments")
-    ]
-    return counts[0].unionByName(counts[1])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete ``path``, a folder created by the current job run."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hadoop_path):
-        fs.delete(hadoop_path, True)
+    publish(
+        {
+            "departments": load_departments_strict(read_csv_records(spark, department_files)),
+            "user_logs": load_logs_strict(read_csv_records(spark, log_files)),
+        },
+        target,
+    )
+    return table_row_counts({name: read_published(spark, target, name) for name in ("user_logs", "departments")})
 
 
 # Incremental load ------------------------------------------------------------
@@ -266,10 +259,8 @@ _INCREMENTAL_SCHEMA = T.StructType(
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    fs, place = file_system(spark, path)
+    if not fs.exists(place):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -430,10 +421,6 @@ def upsert_clean_logs(spark: SparkSession, logs: DataFrame, lines: DataFrame, pa
 # Jobs over a table folder ---------------------------------------------------
 
 
-def load_logs_csv_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_logs_strict(read_log_lines(spark, root))
-
-
 def load_logs_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     good, _ = load_logs_with_quarantine(spark, read_log_lines(spark, root))
     return good
@@ -459,10 +446,6 @@ def reexport_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return reexport_changes(read_logs(spark, root), read_log_lines(spark, root))
 
 
-def load_departments_csv_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_departments_strict(read_department_lines(spark, root))
-
-
 def load_departments_latest_job(spark: SparkSession, root: str) -> DataFrame:
     return store_latest_departments(spark, read_department_lines(spark, root))
 
@@ -471,10 +454,6 @@ def check_department_key_job(spark: SparkSession, root: str) -> DataFrame:
     return department_key_violations(read_department_lines(spark, root))
 
 
-def load_portal_exports_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_portal_exports(spark, read_log_lines(spark, root), read_department_lines(spark, root))
-
-
 def incremental_log_load_job(spark: SparkSession, root: str) -> DataFrame:
     return incremental_log_load(spark, read_logs(spark, root), read_log_lines(spark, root))
 

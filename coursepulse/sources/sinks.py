@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from coursepulse.session import new_work_path
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to a new ``path``; fails if the path exists."""
     writer = df.write.mode("errorifexists")
@@ -51,9 +57,8 @@ class StoredTable:
 
     def drop(self) -> None:
         """Delete the files; call it once no later step reads them."""
-        jvm = self.df.sparkSession._jvm
-        target = jvm.org.apache.hadoop.fs.Path(self.path)
-        target.getFileSystem(self.df.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
+        fs, place = file_system(self.df.sparkSession, self.path)
+        fs.delete(place, True)
 
 
 def store(df: DataFrame, label: str) -> StoredTable:

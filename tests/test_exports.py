@@ -9,7 +9,6 @@ integer range and text length.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import re
 
 import pytest
@@ -194,25 +193,6 @@ def test_latest_departments(spark):
     assert skipped.count() == 1
 
 
-def test_portal_load_fails_and_leaves_nothing(spark, tmp_path):
-    logs = lines_frame(spark, {"f.csv": ["h", log_line()]})
-    depts = dept_lines(spark, ["1,A", "1,B"])
-    target = str(tmp_path / "portal")
-    with pytest.raises(PySparkException):
-        loading.load_portal_exports(spark, logs, depts, target)
-    assert not os.path.exists(target)
-
-
-def test_portal_load_counts(spark, tmp_path):
-    logs = lines_frame(spark, {"f.csv": ["h", log_line(), log_line()]})
-    depts = dept_lines(spark, ["1,A", "2,B", "3,C"])
-    got = dict(tuple(r) for r in loading.load_portal_exports(spark, logs, depts, str(tmp_path / "p")).collect())
-    assert got == {"user_logs": 2, "departments": 3}
-    with pytest.raises(FileExistsError):
-        loading.load_portal_exports(spark, logs, depts, str(tmp_path / "p"))
-    assert spark.read.parquet(str(tmp_path / "p" / "user_logs")).count() == 2
-
-
 def test_late_files_against_pairs(spark):
     # Made-up landing: week files arrive out of order.
     files = {

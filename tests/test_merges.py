@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coursepulse.functions.decimals import DECIMAL_PATTERN
 from coursepulse.plans import loading
 from coursepulse.schemas import AVG_COLUMNS, LOG_COLUMN_NAMES
 from coursepulse.sources import exports
@@ -65,7 +64,7 @@ def _py_real(text, blank_as_null):
     if text == "" and blank_as_null:
         return None
     t = text.replace(",", ".").strip(" ")
-    if not re.fullmatch(DECIMAL_PATTERN.strip("^$"), t):
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", t):
         raise ValueError(text)
     with np.errstate(over="ignore", under="ignore"):
         value = np.float32(t)
