@@ -45,6 +45,7 @@ log = logging.getLogger(__name__)
 
 KEY_COLUMNS = ["courseid", "userid", "num_week"]
 SOURCE_COLUMNS = ["file_name", "line_no"]
+_LINE_TYPES = {"file_modified": "timestamp", "file_name": "string", "line_no": "long"}  # in the order that ranks lines
 
 
 def _latest_line_order() -> Column:
@@ -177,6 +178,27 @@ def reexport_changes(logs: DataFrame, lines: DataFrame) -> DataFrame:
     return both.where(~F.col("old_s_all").eqNullSafe(F.col("new_s_all")))
 
 
+def restate_weekly_means(logs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every key's corrected ``s_all`` and the running mean of its course and student up to that week.
+
+    The latest export line of a key counts, even if its ``s_all`` is NULL; a
+    key without a line keeps its greatest loaded one.
+    """
+    loaded = logs.select(*KEY_COLUMNS, "s_all", *(F.lit(None).cast(t).alias(c) for c, t in _LINE_TYPES.items()))
+    exported = exports.good_log_rows(lines).select(*KEY_COLUMNS, "s_all", *_LINE_TYPES)
+    full_key = F.col("courseid").isNotNull() & F.col("userid").isNotNull() & F.col("num_week").isNotNull()
+    is_line = F.col("file_name").isNotNull()
+    # One shuffle serves both the keys and the running means.
+    versions = loaded.unionByName(exported).where(full_key).repartition("courseid", "userid")
+    current = versions.groupBy(*KEY_COLUMNS).agg(
+        F.max(F.when(~is_line, F.col("s_all"))).alias("_loaded"),
+        F.max(F.when(is_line, F.struct(*_LINE_TYPES, "s_all"))).alias("_latest"),
+    )
+    s_all = F.when(F.col("_latest").isNotNull(), F.col("_latest.s_all")).otherwise(F.col("_loaded"))
+    so_far = Window.partitionBy("courseid", "userid").orderBy("num_week").rowsBetween(Window.unboundedPreceding, 0)
+    return current.select(*KEY_COLUMNS, s_all.alias("s_all")).withColumn("s_all_avg", F.avg("s_all").over(so_far))
+
+
 # Department loads ------------------------------------------------------------
 
 
@@ -446,6 +468,10 @@ def reexport_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return reexport_changes(read_logs(spark, root), read_log_lines(spark, root))
 
 
+def restate_weekly_means_job(spark: SparkSession, root: str) -> DataFrame:
+    return restate_weekly_means(read_logs(spark, root), read_log_lines(spark, root))
+
+
 def load_departments_latest_job(spark: SparkSession, root: str) -> DataFrame:
     return store_latest_departments(spark, read_department_lines(spark, root))
 
@@ -579,6 +605,23 @@ FROM old o JOIN ranked r USING (courseid, userid, num_week)
 WHERE r.rn = 1 AND o.old_s_all IS DISTINCT FROM r.s_all
 """
 
+RESTATE_WEEKLY_MEANS_SQL = f"""
+WITH ranked AS (
+  SELECT courseid, userid, num_week, s_all,
+         row_number() OVER (PARTITION BY courseid, userid, num_week
+                            ORDER BY file_modified DESC, file_name DESC, line_no DESC) AS rn
+  FROM ({_GOOD_SQL})
+), keys AS (
+  SELECT courseid, userid, num_week, s_all FROM ranked WHERE rn = 1
+  UNION ALL
+  SELECT courseid, userid, num_week, max(s_all) FROM user_logs l
+  WHERE NOT EXISTS (FROM ranked r WHERE (r.courseid, r.userid, r.num_week) = (l.courseid, l.userid, l.num_week))
+  GROUP BY courseid, userid, num_week
+)
+SELECT *, avg(s_all) OVER (PARTITION BY courseid, userid ORDER BY num_week) AS s_all_avg
+FROM keys WHERE courseid IS NOT NULL AND userid IS NOT NULL AND num_week IS NOT NULL
+"""
+
 _DEPT_PARSED_SQL = f"""
 SELECT *, CASE WHEN nf <> 2 THEN 'field_count'
                WHEN {_not_int_sql('v[1]')} THEN 'not_integer'

@@ -60,6 +60,16 @@ def most_active_student_total(logs: DataFrame) -> DataFrame:
     return top_k(per_student, [F.desc_nulls_last("total_s_all"), F.asc_nulls_last("userid")], 1)
 
 
+def most_active_student_cumulative(logs: DataFrame) -> DataFrame:
+    """The student with the most events if ``s_all`` counts all events up to its week.
+
+    The greatest count of a course then holds the whole period, and a student's
+    courses add up (NULL totals last).
+    """
+    per_course = logs.groupBy("userid", "courseid").agg(F.max("s_all").alias("s_all"))
+    return most_active_student_total(per_course)
+
+
 def _funding_week_means(logs: DataFrame) -> DataFrame:
     return logs.groupBy(F.col("name_osno").alias("funding_code"), F.col("num_week").alias("week_number")).agg(
         F.avg("s_all").alias("avg_s_all"),
@@ -231,6 +241,10 @@ def most_active_student_total_job(spark: SparkSession, root: str) -> DataFrame:
     return most_active_student_total(read_logs(spark, root))
 
 
+def most_active_student_cumulative_job(spark: SparkSession, root: str) -> DataFrame:
+    return most_active_student_cumulative(read_logs(spark, root))
+
+
 def activity_by_funding_week_job(spark: SparkSession, root: str) -> DataFrame:
     return activity_by_funding_week(read_logs(spark, root))
 
@@ -307,6 +321,12 @@ SELECT userid, CAST(sum(s_all) AS BIGINT) AS total_s_all FROM user_logs GROUP BY
 ORDER BY total_s_all DESC NULLS LAST, userid ASC NULLS LAST LIMIT 1
 """
 
+MOST_ACTIVE_STUDENT_CUMULATIVE_SQL = """
+SELECT userid, CAST(sum(m) AS BIGINT) AS total_s_all
+FROM (SELECT userid, courseid, max(s_all) AS m FROM user_logs GROUP BY userid, courseid) GROUP BY userid
+ORDER BY total_s_all DESC NULLS LAST, userid ASC NULLS LAST LIMIT 1
+"""
+
 ACTIVITY_BY_FUNDING_WEEK_SQL = f"""
 SELECT funding_code, {_DECODE_SQL} AS name_osno, week_number,
        avg_s_all, avg_s_course_viewed, avg_s_q_attempt_viewed
