@@ -376,7 +376,7 @@ def _clean_candidates(rows: DataFrame) -> DataFrame:
     )
 
 
-def _flag_candidates(logs: DataFrame, lines: DataFrame) -> DataFrame:
+def flag_candidates(logs: DataFrame, lines: DataFrame) -> DataFrame:
     """Loaded rows and good export lines, repaired, with ``_problem`` set where they cannot merge."""
     base = logs.select(
         *LOG_COLUMN_NAMES,
@@ -391,11 +391,31 @@ def _flag_candidates(logs: DataFrame, lines: DataFrame) -> DataFrame:
     return _clean_candidates(base.unionByName(exported))
 
 
-def _merge_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candidates that can merge, with typed means, and those that cannot, with the reason."""
     good = exports.rows_where(flagged, F.col("_problem").isNull()).withColumns(
         {c: lenient_real(F.col(c), blank_as_null=c in ACTION_AVG_COLUMNS) for c in AVG_COLUMNS}
     ).drop("_problem")
     bad = exports.rows_where(flagged, F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
+    return good, bad.select(*LOG_COLUMN_NAMES, "file_name", "line_no", "reason")
+
+
+def replace_exported_keys(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Loaded rows with every key that an export line holds replaced by its latest line, and the quarantine.
+
+    Unlike :func:`upsert_candidates` this keeps all different loaded versions of
+    the other keys, each once.
+    """
+    good, bad = _split_flagged(flagged)
+    others = F.struct(*[c for c in LOG_COLUMN_NAMES if c not in KEY_COLUMNS])
+    latest = good.where(F.col("_from_line") == 1).groupBy(*KEY_COLUMNS).agg(F.max_by(others, _latest_line_order()).alias("_w"))
+    loaded = good.where(F.col("_from_line") == 0).select(*LOG_COLUMN_NAMES).distinct()
+    kept = loaded.join(latest.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti").select(*LOG_COLUMN_NAMES)
+    return kept.unionByName(latest.select(*KEY_COLUMNS, "_w.*")), bad
+
+
+def _merge_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    good, quarantined = _split_flagged(flagged)
     order = F.struct(
         F.col("_from_line"),
         F.col("file_modified"),
@@ -408,7 +428,6 @@ def _merge_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max_by(F.struct(*[F.col(c) for c in LOG_COLUMN_NAMES if c not in KEY_COLUMNS]), order).alias("_w")
     )
     merged = winner.select(*[F.col(c) if c in KEY_COLUMNS else F.col(f"_w.{c}").alias(c) for c in LOG_COLUMN_NAMES])
-    quarantined = bad.select(*LOG_COLUMN_NAMES, "file_name", "line_no", "reason")
     return merged, quarantined
 
 
@@ -421,7 +440,7 @@ def upsert_candidates(logs: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
     the winner by an ordering struct, with a hash of the row as last
     tie-break so that re-runs give the same table.
     """
-    return _merge_flagged(_flag_candidates(logs, lines))
+    return _merge_flagged(flag_candidates(logs, lines))
 
 
 def upsert_clean_logs(spark: SparkSession, logs: DataFrame, lines: DataFrame, path: str | None = None) -> DataFrame:
@@ -430,7 +449,7 @@ def upsert_clean_logs(spark: SparkSession, logs: DataFrame, lines: DataFrame, pa
     The flagged candidates feed both writes and are kept between them.
     """
     target = path or new_work_path(spark, "clean_logs_merged")
-    flagged = _flag_candidates(logs, lines).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = flag_candidates(logs, lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         merged, quarantined = _merge_flagged(flagged)
         write_table(merged, f"{target}/user_logs")
@@ -538,14 +557,14 @@ def _typed_sql() -> str:
 
 
 _CLASSIFIED_SQL = f"SELECT *, {_reason_sql()} AS reason FROM ({_parsed_sql('log_csv_lines')})"
-_GOOD_SQL = f"SELECT {_typed_sql()}, file_name, file_modified, line_no FROM ({_CLASSIFIED_SQL}) WHERE reason IS NULL"
+GOOD_LINES_SQL = f"SELECT {_typed_sql()}, file_name, file_modified, line_no FROM ({_CLASSIFIED_SQL}) WHERE reason IS NULL"
 
 QUARANTINE_BAD_LOG_LINES_SQL = (
     f"SELECT file_name, line_no, line, reason FROM ({_CLASSIFIED_SQL}) WHERE reason IS NOT NULL"
 )
 
 LOAD_LOGS_QUARANTINE_SQL = (
-    f"SELECT {', '.join(LOG_COLUMN_NAMES)}, file_name, line_no FROM ({_GOOD_SQL})"
+    f"SELECT {', '.join(LOG_COLUMN_NAMES)}, file_name, line_no FROM ({GOOD_LINES_SQL})"
 )
 
 
@@ -582,7 +601,7 @@ FROM ranked GROUP BY file_name
 LATE_EXPORT_FILES_SQL = f"""
 WITH spans AS (
   SELECT file_name, max(file_modified) AS file_modified, min(num_week) AS min_week, max(num_week) AS max_week
-  FROM ({_GOOD_SQL}) WHERE num_week IS NOT NULL GROUP BY file_name
+  FROM ({GOOD_LINES_SQL}) WHERE num_week IS NOT NULL GROUP BY file_name
 )
 SELECT a.file_name, timezone('UTC', a.file_modified) AS file_modified, a.max_week, count(*) AS n_overtaking
 FROM spans a JOIN spans b ON b.min_week > a.max_week AND b.file_modified < a.file_modified
@@ -598,7 +617,7 @@ WITH old AS (
   SELECT courseid, userid, num_week, s_all,
          row_number() OVER (PARTITION BY courseid, userid, num_week
                             ORDER BY file_modified DESC, file_name DESC, line_no DESC) AS rn
-  FROM ({_GOOD_SQL}) WHERE courseid IS NOT NULL AND userid IS NOT NULL AND num_week IS NOT NULL
+  FROM ({GOOD_LINES_SQL}) WHERE courseid IS NOT NULL AND userid IS NOT NULL AND num_week IS NOT NULL
 )
 SELECT o.courseid, o.userid, o.num_week, o.old_s_all, r.s_all AS new_s_all
 FROM old o JOIN ranked r USING (courseid, userid, num_week)
@@ -610,7 +629,7 @@ WITH ranked AS (
   SELECT courseid, userid, num_week, s_all,
          row_number() OVER (PARTITION BY courseid, userid, num_week
                             ORDER BY file_modified DESC, file_name DESC, line_no DESC) AS rn
-  FROM ({_GOOD_SQL})
+  FROM ({GOOD_LINES_SQL})
 ), keys AS (
   SELECT courseid, userid, num_week, s_all FROM ranked WHERE rn = 1
   UNION ALL
@@ -655,5 +674,5 @@ INCREMENTAL_LOG_LOAD_SQL = f"""
 SELECT {', '.join(LOG_COLUMN_NAMES)}, CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS line_no
 FROM user_logs
 UNION ALL
-SELECT {', '.join(LOG_COLUMN_NAMES)}, file_name, line_no FROM ({_GOOD_SQL})
+SELECT {', '.join(LOG_COLUMN_NAMES)}, file_name, line_no FROM ({GOOD_LINES_SQL})
 """
