@@ -556,11 +556,11 @@ def _typed_sql() -> str:
     return ", ".join(parts)
 
 
-_CLASSIFIED_SQL = f"SELECT *, {_reason_sql()} AS reason FROM ({_parsed_sql('log_csv_lines')})"
-GOOD_LINES_SQL = f"SELECT {_typed_sql()}, file_name, file_modified, line_no FROM ({_CLASSIFIED_SQL}) WHERE reason IS NULL"
+LINES_WITH_REASON_SQL = f"SELECT *, {_reason_sql()} AS reason FROM ({_parsed_sql('log_csv_lines')})"
+GOOD_LINES_SQL = f"SELECT {_typed_sql()}, file_name, file_modified, line_no FROM ({LINES_WITH_REASON_SQL}) WHERE reason IS NULL"
 
 QUARANTINE_BAD_LOG_LINES_SQL = (
-    f"SELECT file_name, line_no, line, reason FROM ({_CLASSIFIED_SQL}) WHERE reason IS NOT NULL"
+    f"SELECT file_name, line_no, line, reason FROM ({LINES_WITH_REASON_SQL}) WHERE reason IS NOT NULL"
 )
 
 LOAD_LOGS_QUARANTINE_SQL = (
@@ -641,7 +641,7 @@ SELECT *, avg(s_all) OVER (PARTITION BY courseid, userid ORDER BY num_week) AS s
 FROM keys WHERE courseid IS NOT NULL AND userid IS NOT NULL AND num_week IS NOT NULL
 """
 
-_DEPT_PARSED_SQL = f"""
+DEPARTMENT_LINES_WITH_REASON_SQL = f"""
 SELECT *, CASE WHEN nf <> 2 THEN 'field_count'
                WHEN {_not_int_sql('v[1]')} THEN 'not_integer'
                WHEN {_out_of_range_sql('v[1]')} THEN 'out_of_range'
@@ -655,7 +655,7 @@ LOAD_DEPARTMENTS_LATEST_SQL = f"""
 SELECT id, name FROM (
   SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY file_modified DESC, file_name DESC,
                                       line_no DESC) AS rn
-  FROM ({_DEPT_PARSED_SQL}) WHERE reason IS NULL
+  FROM ({DEPARTMENT_LINES_WITH_REASON_SQL}) WHERE reason IS NULL
 ) WHERE rn = 1
 """
 

@@ -104,10 +104,14 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     return classify_log_lines(lines, only_data=True)
 
 
-def with_load_status(lines: DataFrame) -> DataFrame:
-    """Every data line parsed once, with ``load_status`` good or bad to partition a write by."""
-    status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
-    return parse_log_lines(lines).withColumn("load_status", status).drop("is_data", "_task")
+def with_load_status(lines: DataFrame, only_data: bool = True) -> DataFrame:
+    """Lines of logs parsed once, with ``load_status`` good or bad, or skipped for headers and blank lines."""
+    return _with_status(classify_log_lines(lines, only_data)).drop("is_data", "_task")
+
+
+def _with_status(classified: DataFrame) -> DataFrame:
+    status = F.when(~F.col("is_data"), "skipped").when(F.col("reason").isNull(), "good").otherwise("bad")
+    return classified.withColumn("load_status", status)
 
 
 def good_log_rows(lines: DataFrame) -> DataFrame:
@@ -140,15 +144,25 @@ def strict_log_load(lines: DataFrame) -> DataFrame:
     return guarded.select(*LOG_COLUMN_NAMES)
 
 
+def departments_with_load_status(lines: DataFrame) -> DataFrame:
+    """All lines of department files with ``load_status``, like those of :func:`with_load_status`."""
+    return _with_status(_classify_department_lines(lines, only_data=False)).drop("is_data")
+
+
 def parse_department_lines(lines: DataFrame) -> DataFrame:
     """Department data lines with their first failing rule and id/name.
 
     Columns: file_name, file_modified, line_no, line, reason, id, name.
     """
-    tok = tokenize(lines)
+    return _classify_department_lines(lines, only_data=True).drop("is_data")
+
+
+def _classify_department_lines(lines: DataFrame, only_data: bool) -> DataFrame:
+    tok = tokenize(lines, only_data)
     staged = tok.select(
         *LINE_KEYS,
         "line",
+        "is_data",
         "_n_fields",
         csvline.field(F.col("_tokens"), 0).alias("_id"),
         csvline.field(F.col("_tokens"), 1).alias("_name"),
@@ -164,7 +178,8 @@ def parse_department_lines(lines: DataFrame) -> DataFrame:
     return staged.select(
         *LINE_KEYS,
         "line",
-        reason.alias("reason"),
+        "is_data",
+        F.when(F.col("is_data"), reason).alias("reason"),
         csvline.integer_value(raw_id).alias("id"),
         raw_name.alias("name"),
     )
