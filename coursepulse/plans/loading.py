@@ -22,7 +22,6 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from coursepulse.functions import csvline
 from coursepulse.functions.decimals import convertible_real, lenient_real
@@ -38,7 +37,7 @@ from coursepulse.session import new_work_path
 from coursepulse.sources import exports
 from coursepulse.sources.csv_files import read_csv_records
 from coursepulse.sources.published import is_published, publish, read_published
-from coursepulse.sources.sinks import file_system, materialize, overwrite_partitions, read_back, write_table
+from coursepulse.sources.sinks import file_system, materialize, read_back, store, write_table
 from coursepulse.sources.tables import read_department_lines, read_log_lines, read_logs
 
 log = logging.getLogger(__name__)
@@ -268,19 +267,10 @@ def load_portal_exports(
 
 # Incremental load ------------------------------------------------------------
 
-_MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType(), True),
-        T.StructField("file_modified", T.TimestampType(), True),
-    ]
-)
-
-_INCREMENTAL_SCHEMA = T.StructType(
-    [*RAW_LOG_SCHEMA.fields, T.StructField("line_no", T.LongType(), True), T.StructField("file_name", T.StringType(), True)]
-)
+_MANIFEST_SCHEMA = "file_name string, file_modified timestamp, batch int"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     fs, place = file_system(spark, path)
     if not fs.exists(place):
         return spark.createDataFrame([], schema)
@@ -288,8 +278,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def record_loaded_files(files: DataFrame, manifest_path: str) -> None:
-    """Append loaded files (file_name, file_modified) to the manifest."""
-    files.select("file_name", "file_modified").write.mode("append").parquet(manifest_path)
+    """Append loaded files (file_name, file_modified, batch) to the manifest."""
+    files.select("file_name", "file_modified", "batch").write.mode("append").parquet(manifest_path)
 
 
 def append_new_exports(
@@ -301,49 +291,50 @@ def append_new_exports(
 ) -> int:
     """One run of the incremental load; returns the number of files it loaded.
 
-    ``table_dir`` holds three Parquet tables:
-
-    * ``rows`` -- the raw log table partitioned by ``file_name`` (the initial
-      snapshot sits in the NULL partition);
-    * ``quarantine`` -- bad lines, partitioned the same way;
-    * ``manifest`` -- one row per loaded file, appended after its rows.
-
-    Each run loads the files not yet in the manifest (landed up to
-    ``landed_until`` if given).  Rows are written with dynamic partition
-    overwrite, so a file loaded again after a stop between the data write and
-    the manifest append replaces its own partition instead of doubling it.
+    ``table_dir`` holds two Parquet tables: ``rows``, with a folder for each
+    run's batch, in which good rows and quarantined lines lie apart, and
+    ``manifest``, with the batch of every loaded file, written last.  Batch 0 is
+    the initial snapshot.  Each run loads the files not yet in the manifest
+    (landed up to ``landed_until`` if given), parsing each line once.  A run
+    that stopped before its manifest was written left a batch that nobody reads
+    and that the next run replaces.
     """
-    rows_path, bad_path, manifest_path = (f"{table_dir}/{p}" for p in ("rows", "quarantine", "manifest"))
-    manifest = _read_or_empty(spark, manifest_path, _MANIFEST_SCHEMA)
-    if manifest.where(F.col("file_name").isNull()).limit(1).count() == 0:
-        base = snapshot.select(*LOG_COLUMN_NAMES, F.lit(None).cast("long").alias("line_no"),
-                               F.lit(None).cast("string").alias("file_name"))
-        overwrite_partitions(base, rows_path, ["file_name"])
-        record_loaded_files(spark.createDataFrame([(None, None)], _MANIFEST_SCHEMA), manifest_path)
+    rows_path, manifest_path = f"{table_dir}/rows", f"{table_dir}/manifest"
+    last = _read_or_empty(spark, manifest_path, _MANIFEST_SCHEMA).agg(F.max("batch")).first()[0]
+    if last is None:
+        good = snapshot.select(*LOG_COLUMN_NAMES).withColumn("load_status", F.lit("good"))
+        good.write.mode("overwrite").partitionBy("load_status").parquet(f"{rows_path}/batch=0")
+        record_loaded_files(spark.createDataFrame([(None, None, 0)], _MANIFEST_SCHEMA), manifest_path)
+        last = 0
     landed = lines if landed_until is None else lines.where(F.col("file_modified") <= F.lit(landed_until))
-    loaded = manifest.where(F.col("file_name").isNotNull()).select("file_name").distinct()
-    # The new lines and their parse feed three writes; keep them for the run.
-    new_lines = landed.join(loaded, "file_name", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-    parsed = exports.parse_log_lines(new_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        new_files = new_lines.groupBy("file_name").agg(F.max("file_modified").alias("file_modified"))
-        if new_files.limit(1).count() == 0:
-            return 0
-        good = exports.rows_where(parsed, F.col("reason").isNull()).select(*LOG_COLUMN_NAMES, "line_no", "file_name")
-        overwrite_partitions(good, rows_path, ["file_name"])
-        bad = exports.rows_where(parsed, F.col("reason").isNotNull()).select("line_no", "line", "reason", "file_name")
-        overwrite_partitions(bad, bad_path, ["file_name"])
-        record_loaded_files(new_files, manifest_path)
-    finally:
-        parsed.unpersist()
-        new_lines.unpersist()
-    return read_back(spark, manifest_path).where(F.col("file_name").isNotNull()).select("file_name").distinct().count()
+    known = spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest_path).where(F.col("file_name").isNotNull())
+    new_lines = landed.join(known.select("file_name"), "file_name", "left_anti")
+    new_files = store(new_lines.groupBy("file_name").agg(F.max("file_modified").alias("file_modified")), "new_files")
+    loaded = new_files.df.count()
+    if loaded:
+        parsed = exports.with_load_status(new_lines)
+        parsed.write.mode("overwrite").partitionBy("load_status").parquet(f"{rows_path}/batch={last + 1}")
+        record_loaded_files(new_files.df.withColumn("batch", F.lit(last + 1)), manifest_path)
+    new_files.drop()
+    return loaded
+
+
+def _read_batches(spark: SparkSession, table_dir: str, status: str) -> DataFrame:
+    last = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{table_dir}/manifest").agg(F.max("batch")).first()[0]
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_LOG_SCHEMA)
+    schema = f"{columns}, file_name string, line_no long, line string, reason string, batch int, load_status string"
+    stored = spark.read.schema(schema).parquet(f"{table_dir}/rows")
+    return stored.where((F.col("batch") <= last) & (F.col("load_status") == status))
 
 
 def read_incremental_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The raw log table of an incremental load, with each row's source file and line."""
-    stored = spark.read.schema(_INCREMENTAL_SCHEMA).parquet(f"{table_dir}/rows")
-    return stored.select(*LOG_COLUMN_NAMES, "file_name", "line_no")
+    return _read_batches(spark, table_dir, "good").select(*LOG_COLUMN_NAMES, "file_name", "line_no")
+
+
+def read_incremental_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The bad lines that an incremental load set aside, with the reason."""
+    return _read_batches(spark, table_dir, "bad").select("file_name", "line_no", "line", "reason")
 
 
 def incremental_log_load(spark: SparkSession, snapshot: DataFrame, lines: DataFrame, table_dir: str | None = None) -> DataFrame:

@@ -29,21 +29,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite).
-
-    Writing the same partition twice leaves one copy, which makes a re-run of
-    an interrupted load idempotent.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-    return path
-
-
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -48,13 +48,15 @@ def test_incremental_load_survives_a_stop(spark, small_dir, tmp_path, monkeypatc
     monkeypatch.setattr(loading, "record_loaded_files", stop_after_data)
     with pytest.raises(RuntimeError):
         loading.append_new_exports(spark, logs, lines, target)
+    assert loading.read_incremental_table(spark, target).count() == logs.count()  # the stopped batch is not read
     monkeypatch.setattr(loading, "record_loaded_files", real_record)
-    loading.append_new_exports(spark, logs, lines, target)
+    assert loading.append_new_exports(spark, logs, lines, target) == lines.select("file_name").distinct().count()
+    assert loading.append_new_exports(spark, logs, lines, target) == 0
     table = loading.read_incremental_table(spark, target)
     n_good = exports.good_log_rows(lines).count()
     assert table.count() == logs.count() + n_good
     assert table.where("file_name IS NOT NULL").select("file_name", "line_no").distinct().count() == n_good
-    quarantine = spark.read.parquet(f"{target}/quarantine")
+    quarantine = loading.read_incremental_quarantine(spark, target)
     assert quarantine.count() == exports.bad_log_lines(lines).count()
 
 
