@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+# A run of digits or blanks is tried from its start alone, so very long runs take no longer than other text.
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -32,10 +33,11 @@ _DIGIT_WORD = "|".join(_SPELLED)
 # Cyrillic and Greek letters that look like Latin ones.
 _LOOK_ALIKES = dict(zip("аеорсухіјѕԁһкмтвнАЕОРСУХІЈЅКМТВНοαινρυχτκΟΑΙΝΡΥΧΤΚΕΒΗΜΖ", "aeopcyxijsdhkmtbhAEOPCYXIJSKMTBHoaivpuxtkOAINPYXTKEBHMZ"))
 _FOREIGN = re.compile("[" + "".join(_LOOK_ALIKES) + "­​-‍⁠﻿！-～٠-٩۰-۹०-९]")
-_OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
+_BLANKS = r"(?<!\s)\s++"
+_OPEN, _CLOSE = rf"(?:{_BLANKS})?[\[({{<]\s*", r"\s*[\])}>]\s*"
 _DISGUISE = re.compile(
-    rf"(?P<at>{_OPEN}at{_CLOSE}|\s+at\s+(?=[a-z0-9-]+(?:{_OPEN}|\s+)dot\b))"
-    rf"|(?P<dot>{_OPEN}dot{_CLOSE}|\s+dot\s+)"
+    rf"(?P<at>{_OPEN}at{_CLOSE}|{_BLANKS}at\s+(?=[a-z0-9-]+(?:{_OPEN}|\s+)dot\b))"
+    rf"|(?P<dot>{_OPEN}dot{_CLOSE}|{_BLANKS}dot\s+)"
     rf"|\bplus\s+(?=[0-9]|(?:{_DIGIT_WORD})\b)"
     rf"|\b(?P<digit>{_DIGIT_WORD})\b|(?P<foreign>{_FOREIGN.pattern})",
     re.IGNORECASE,
@@ -150,7 +152,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row ``(doc_id, found)`` for each document, with its spans as structs.
 
     A span has ``kind``, ``start`` and ``end`` in code points (end exclusive)
-    and ``disguised``.  A NULL text counts as empty and has none.  Repeated
+    and ``disguised``.  A NULL text counts as empty and has none; the search
+    takes time in proportion to a text's length.  Repeated
     rows and NULL ids are kept, other columns are not read, and an empty table
     gives no rows.
     """

@@ -53,10 +53,10 @@ def balanced_shards_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mixture_job(spark: SparkSession, root: str) -> DataFrame:
-    """Words that the weighed mixture of all sources takes of every document."""
+    """Words that the weighed mixture of all sources takes of every document, and the shards they go to."""
     drawn = draw_mixture(read_table(spark, root, "documents").select("doc_id", "text", "source"))
     taken = F.aggregate("mix.draws", F.lit(0).cast("long"), lambda total, d: total + d["words"])
-    return drawn.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"))
+    return drawn.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"), F.col("mix.draws.shard").alias("shards"))
 
 
 def personal_data_job(spark: SparkSession, root: str) -> DataFrame:

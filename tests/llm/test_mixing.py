@@ -53,3 +53,12 @@ def test_mixture_meets_targets(spark):
     again = draw_mixture(docs.repartition(5), shards=5).select("doc_id", "mix").collect()
     assert sorted(map(repr, again)) == sorted(map(repr, drawn.select("doc_id", "mix").collect()))
     assert draw_mixture(docs.limit(0)).count() == 0
+
+
+def test_shards_get_the_blocks_that_the_tree_deals_them(spark):
+    """With equal documents in one source each shard's words follow from its quota of blocks."""
+    docs = spark.createDataFrame([(i, "a b c d", "one") for i in range(8000)], "doc_id long, text string, source string")
+    rows = draw_mixture(docs, shards=6).select(F.explode("mix.draws").alias("d")).groupBy("d.shard").agg(F.sum("d.words")).collect()
+    words = dict(map(tuple, rows))
+    assert sorted(words) == list(range(6)) and sum(words.values()) == 48_000
+    assert all(abs(w - 8000) < 600 for w in words.values())

@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
+
+import pytest
 
 from coursepulse.llm import queries
 from coursepulse.llm.personal_data import KINDS, find_personal_data, mask_personal_data, masked, personal_spans, plain_spans
@@ -90,3 +93,11 @@ def test_counts_and_places_of_a_table(spark, tmp_path):
     assert tuple(got[0])[1:5] == (2, 1, 0, 1) and got[0]["spans"] == places[0]
     assert got[1]["n_email"] == 2 and got[1]["spans"] == "email:0:23,email:27:34"
     assert tuple(got[2])[1:5] == (0, 0, 0, 0) and got[2]["spans"] == ""
+
+
+@pytest.mark.parametrize("run", ["1", " ", "\n", "1.", "( ", " at", "a@", "+1 "])
+def test_very_long_runs_take_linear_time(run):
+    """A megabyte of one pattern takes seconds; with a search that is quadratic in its length it takes hours."""
+    start = time.process_time()
+    personal_spans(run * (1_000_000 // len(run)) + "one dot five plus 1")
+    assert time.process_time() - start < 30

@@ -35,3 +35,19 @@ def test_stages(spark, tables_dir, tmp_path):
     words = [d.select(F.sum(F.size(F.split(F.trim("text"), r"\s+")))).first()[0] for d in results[3]]
     assert abs(words[1] / words[0] - 1.5) < 0.02
     assert docs.where("piece = 0").count() == results[3][1].count()
+
+
+def test_columns_of_any_name_and_repeated_ids_pass_all_stages(spark, tables_dir):
+    names = ["mix", "shard", "place", "_toxicity", "toxicity", "size", "others"]
+    docs = spark.read.parquet(os.path.join(tables_dir, "documents.parquet")).limit(60)
+    docs = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    row = docs.first()
+    texts = ["entirely different words stand here " * 9, "nothing of this is in the other text " * 9]
+    repeated = spark.createDataFrame([(*(t if c == "text" else 9_000_000 if c == "doc_id" else row[c] for c in docs.columns),) for t in texts], docs.schema)
+    found = docs.unionAll(repeated)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, found, tables_dir)
+        assert found.columns == docs.columns, name
+    rows = found.collect()
+    assert rows and all(r[name] == f"{name}{r['doc_id']}" for r in rows for name in names if r["doc_id"] != 9_000_000)
+    assert len({r["text"] for r in rows if r["doc_id"] == 9_000_000 and r["text"].count("here") + r["text"].count("nothing") == 9}) <= 1
