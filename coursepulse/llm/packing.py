@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from coursepulse.llm.parts import in_parts
+from coursepulse.llm.parts import in_parts, small_batches
 from coursepulse.sources.sinks import materialize
 
 MAX_REMEMBERED = 600_000  # words; beyond that the memory starts anew
@@ -100,7 +100,7 @@ def token_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _word_tokenizer(tokenizer_file)
-        for b in batches:
+        for b in small_batches(batches):
             rows = []
             parts = in_parts([t or b"" for t in b.column(1).to_pylist()])
             for doc_id, ids in zip(b.column(0).to_pylist(), (ids for part in parts for ids in tokenizer.encode(part))):
@@ -206,7 +206,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small_batches(batches):
             number = b.column("number").to_numpy()
             at = np.searchsorted(keys, b.column("length").to_numpy() * shift + number, "right") - 1
             columns = [*b.columns[:5], pa.array(ranges[at, 2] + number - ranges[at, 1]), pa.array(ranges[at, 3])]

@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.llm.parts import small_batches
 from coursepulse.operators.components import connected_components
 from coursepulse.sources.sinks import materialize
 
@@ -58,7 +59,7 @@ def simhash_fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str =
     """One row ``(id, fp)`` for each document; a NULL text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small_batches(batches):
             prints = [fingerprint(t, shingle_words) for t in b.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(prints, pa.int64())], ["id", "fp"])
 

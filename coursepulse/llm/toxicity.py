@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.llm.parts import small_batches
+
 MAX_LABELLED = 4000  # documents of each label that a model is fitted on
 MAX_TERMS = 1024
 LEAST_Z = 5.0  # standard errors between a term's shares in the two labels
@@ -126,7 +128,7 @@ def fit_toxicity(
     chosen = F.broadcast(sample[0].unionAll(sample[1]))  # at most twice MAX_LABELLED rows of two numbers
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small_batches(batches):
             terms = pa.array([np.array(text_terms(t or ""), "<u4").tobytes() for t in b.column(2).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), terms], ["doc_id", "toxic", "terms"])
 
@@ -148,7 +150,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     at = kept.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small_batches(batches):
             scores = pa.array([model.score(t or "") for t in b.column(at).to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*b.columns, scores], [*b.schema.names, score_col])
 
