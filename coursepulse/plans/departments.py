@@ -2,10 +2,9 @@
 
 A log row matches a department when ``depart = departments.id``; rows with a
 NULL or unknown ``depart`` drop out.  Reports group by department *name*, so
-two ids with the same name merge and a NULL name is one group.  The
-dimension is broadcast after a row-count check (see
-:mod:`coursepulse.operators.joins`), so matching is a map-side hash join with
-no shuffle of the logs.
+two ids with the same name merge and a NULL name is one group.  Spark
+broadcasts the dimension while it is below its size threshold (see
+:mod:`coursepulse.operators.joins`), so matching needs no shuffle of the logs.
 """
 
 from __future__ import annotations

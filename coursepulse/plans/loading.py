@@ -17,8 +17,6 @@ number of lines, not of files.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,8 +38,6 @@ from coursepulse.sources.published import is_published, publish, read_published
 from coursepulse.sources.sinks import file_system, materialize, read_back, store, write_table
 from coursepulse.sources.tables import read_department_lines, read_log_lines, read_logs
 
-log = logging.getLogger(__name__)
-
 KEY_COLUMNS = ["courseid", "userid", "num_week"]
 SOURCE_COLUMNS = ["file_name", "line_no"]
 _LINE_TYPES = {"file_modified": "timestamp", "file_name": "string", "line_no": "long"}  # in the order that ranks lines
@@ -222,15 +218,14 @@ def latest_departments(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return current, skipped
 
 
-def store_latest_departments(spark: SparkSession, lines: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the merged dimension and its skipped lines; return the dimension as read back."""
+def store_latest_departments(spark: SparkSession, lines: DataFrame, path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the merged dimension and the lines it skipped, with the reasons; both are returned as read back."""
     target = path or new_work_path(spark, "departments_latest")
     current, skipped = latest_departments(lines)
-    write_table(current, f"{target}/departments")
-    write_table(skipped, f"{target}/skipped_lines")
-    n_skipped = read_back(spark, f"{target}/skipped_lines").count()
-    log.info("department load skipped %d lines", n_skipped)
-    return read_back(spark, f"{target}/departments")
+    return tuple(
+        read_back(spark, write_table(table, f"{target}/{name}"))
+        for name, table in (("departments", current), ("skipped_lines", skipped))
+    )
 
 
 def load_logs_csv(spark: SparkSession, files: str | list[str]) -> DataFrame:
@@ -483,7 +478,8 @@ def restate_weekly_means_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_departments_latest_job(spark: SparkSession, root: str) -> DataFrame:
-    return store_latest_departments(spark, read_department_lines(spark, root))
+    current, _ = store_latest_departments(spark, read_department_lines(spark, root))
+    return current
 
 
 def check_department_key_job(spark: SparkSession, root: str) -> DataFrame:

@@ -209,8 +209,9 @@ def department_key_candidates(lines: DataFrame) -> DataFrame:
     """id of each department data line whose trimmed first field is empty or an integer.
 
     Lines with any number of fields count; an empty first field gives a NULL id.
+    A line with a stray or unclosed quote has no fields and does not count.
     """
-    tok = tokenize(lines)
+    tok = tokenize(lines).where(F.col("_n_fields") > 0)
     first = csvline.field(F.col("_tokens"), 0)
     staged = tok.select(first.alias("_id"))
     raw = F.col("_id")

@@ -181,7 +181,7 @@ def test_department_strict_load(spark):
 
 
 def test_department_key_violations(spark):
-    df = dept_lines(spark, ["5,A", " 5 ,B", ",C", "7", "8,D", "x,E", "9,F,G", "9,H"])
+    df = dept_lines(spark, ["5,A", " 5 ,B", ",C", "7", "8,D", "x,E", "9,F,G", "9,H", '"10,I'])
     got = sorted((tuple(r) for r in loading.department_key_violations(df).collect()), key=repr)
     assert got == sorted([(5, 2), (None, 1), (9, 2)], key=repr)
 
