@@ -1,11 +1,12 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A term is a word in lower case or its first four or five letters.  From a
-bounded sample of labelled documents the terms that tell the two labels apart
-are kept; the machine learns a weight for each and a short vector whose inner
-products weigh pairs of terms, such as an insult beside a mention of a group,
-which no sum of single weights can express.  The model is small and goes to
-every task; texts are scored where they are read.
+A term is a word in lower case or its first four or five letters, hashed to one
+of a fixed number of slots.  The machine learns a weight for each slot and a
+short vector whose inner products weigh pairs of terms, such as an insult beside
+a mention of a group, which no sum of single weights can express.  Every term
+takes part; those that tell the two labels apart alone have larger inputs, so
+that the many others cannot drown them.  The model is fitted on a bounded sample
+of labelled documents and goes to every task; texts are scored where they are read.
 """
 
 from __future__ import annotations
@@ -23,93 +24,119 @@ from pyspark.sql import functions as F
 from coursepulse.llm.parts import small_batches
 
 MAX_LABELLED = 4000  # documents of each label that a model is fitted on
-MAX_TERMS = 1024
-LEAST_Z = 5.0  # standard errors between a term's shares in the two labels
-LEAST_DOCUMENTS = 4  # labelled documents that hold a term; rarer ones tell labels apart by chance
+SLOTS = 1 << 18
 FACTORS = 4
-MAX_REMEMBERED = 300_000  # words
+SURE_Z = 5.0  # standard errors between a term's shares in the two labels that give it the full input
+LEAST_INPUT = 0.05  # of a term that says nothing alone, before inputs are scaled to a greatest one of 1
+BATCH = 64
+MAX_REMEMBERED = 50_000  # words
 _WORD = re.compile(r"\w+")
 
 
-def _terms(word: str) -> set[int]:
-    return {crc32(t.encode()) for t in (word, word[:4] + "*", word[:5] + "**")}
+def _slots(word: str) -> tuple[int, ...]:
+    return tuple(crc32(t.encode()) % SLOTS for t in (word, word[:4] + "*", word[:5] + "**"))
 
 
-def text_terms(text: str) -> list[int]:
-    """Distinct hashed terms of a text."""
-    return list(set().union(*map(_terms, set(_WORD.findall(text.lower())))))
+def text_terms(text: str) -> np.ndarray:
+    """Distinct slots of a text's terms, ascending."""
+    return np.array(sorted(set().union(*map(_slots, set(_WORD.findall(text.lower()))))), np.int64)
+
+
+def _logistic(raw: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(raw, -500, 500)))
 
 
 @dataclass
 class ToxicityModel:
-    """``weights`` and ``factors`` by the place of a term in ``places``."""
+    """``table`` holds the weight of each slot, then its factors."""
 
     bias: float
-    weights: np.ndarray
-    factors: np.ndarray
-    places: dict[int, int]
+    table: np.ndarray
     _known: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False)
 
-    def _places(self, word: str) -> tuple[int, ...]:
-        found = self._known[word] = tuple(self.places[t] for t in _terms(word) if t in self.places)
-        return found
-
     def score(self, text: str) -> float:
         """From 0 to 1; higher is likelier toxic."""
         if len(self._known) > MAX_REMEMBERED:
             self._known.clear()
-        known = self._known.get
-        at = set()
+        known, at = self._known, set()
         for w in set(_WORD.findall(text.lower())):
-            found = known(w)
-            at.update(self._places(w) if found is None else found)
-        raw = self.bias
-        if at:
-            own = sorted(at)
-            v = self.factors[own]
-            raw += self.weights[own].sum() + 0.5 * (v.sum(axis=0) ** 2 - (v**2).sum(axis=0)).sum()
-        return float(1 / (1 + np.exp(-np.clip(raw, -500, 500))))
+            found = known.get(w)
+            if found is None:
+                found = known[w] = _slots(w)
+            at.update(found)
+        own = self.table[sorted(at)].astype(np.float64)
+        v = own[:, 1:]
+        return float(_logistic(self.bias + own[:, 0].sum() + 0.5 * (v.sum(axis=0) ** 2 - (v**2).sum(axis=0)).sum()))
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 150, decay: float = 2e-4, seed: int = 0) -> ToxicityModel:
-    """Fit to hashed terms of documents and their labels, 0 or 1.
-
-    With one label only every text scores that label; without any, 0.
-    """
-    single = list({(np.sort(t).tobytes(), int(y)): i for i, (t, y) in enumerate(zip(texts, labels))}.values())
-    texts, labels = [texts[i] for i in single], labels[single]  # copies would make chance terms look telling
+def _inputs(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Input of each slot where a text has it, by how well it tells the labels apart alone."""
     n = np.array([(labels == 0).sum(), (labels == 1).sum()])
-    if not n.all():
-        return ToxicityModel(500.0 if n[1] else -500.0, np.zeros(0), np.zeros((0, FACTORS)), {})
-    terms = np.unique(np.concatenate(texts))
-    seen = [np.zeros(len(terms)), np.zeros(len(terms))]
-    for t, y in zip(texts, labels):
-        seen[int(y)][np.searchsorted(terms, t)] += 1
+    seen = [np.bincount(np.concatenate([t for t, y in zip(texts, labels) if y == k]), minlength=SLOTS) for k in (0, 1)]
     share = [(s + 0.5) / (m + 1) for s, m in zip(seen, n)]
     both = (seen[0] + seen[1] + 1) / (n.sum() + 2)
-    often = seen[0] + seen[1] >= LEAST_DOCUMENTS
-    z = often * np.abs(share[1] - share[0]) / np.sqrt(both * (1 - both) * (1 / n).sum())
-    best = np.argsort(-z, kind="stable")[:MAX_TERMS]
-    kept = np.sort(terms[best[z[best] >= LEAST_Z]])
-
-    x = np.zeros((len(texts), len(kept)), np.float32)
-    for i, t in enumerate(texts):
-        x[i, np.searchsorted(kept, np.intersect1d(t, kept))] = 1
+    z = np.abs(share[1] - share[0]) / np.sqrt(both * (1 - both) * (1 / n).sum())
+    inputs = np.clip((z / SURE_Z) ** 4, LEAST_INPUT, 1) * (seen[0] + seen[1] > 0)
+    return (inputs / max(inputs.max(), LEAST_INPUT)).astype(np.float32)
+
+
+@dataclass
+class _Batch:
+    """Texts as the slots they hold, ordered by text and by slot."""
+
+    slots: np.ndarray  # distinct ones
+    held: np.ndarray  # index in ``slots`` of each term, text after text
+    text_starts: np.ndarray
+    holders: np.ndarray  # index of the text of each term, slot after slot
+    slot_starts: np.ndarray
+    labels: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray], labels: np.ndarray) -> _Batch:
+        sizes = np.array([len(t) for t in texts])
+        slots, held = np.unique(np.concatenate(texts), return_inverse=True)
+        order = np.argsort(held, kind="stable")
+        return cls(
+            slots, held, np.cumsum(sizes) - sizes, np.repeat(np.arange(len(texts)), sizes)[order],
+            np.searchsorted(held[order], np.arange(len(slots))), labels,
+        )
+
+
+def fit(texts: list[np.ndarray], labels: np.ndarray, passes: int = 25, decay: float = 1e-4, seed: int = 0) -> ToxicityModel:
+    """Fit to the terms of documents and their labels, 0 or 1, by stochastic gradient descent.
+
+    With one label only every text scores that label; without any, 0.  Texts
+    without terms are left out: they say nothing about any.
+    """
+    single = {(t.tobytes(), int(y)): i for i, (t, y) in enumerate(zip(texts, labels)) if len(t)}
+    texts, labels = [texts[i] for i in single.values()], labels[list(single.values())]  # copies would make chance terms look telling
+    table = np.zeros((SLOTS, FACTORS + 1), np.float32)
+    toxic = int(labels.sum())
+    if toxic in (0, len(labels)):
+        return ToxicityModel(500.0 if toxic else -500.0, table)
+    inputs = _inputs(texts, labels)[:, None]
     rng = np.random.default_rng(seed)
-    params = [np.zeros(1), np.zeros(len(kept)), rng.normal(0, 0.05, (len(kept), FACTORS))]
-    mean, square = ([np.zeros_like(p) for p in params] for _ in range(2))
-    for step in range(1, steps + 1):  # Adam over the whole sample
-        b, w, v = params
-        xv = x @ v
-        raw = b + x @ w + 0.5 * ((xv**2).sum(axis=1) - (x @ (v**2)).sum(axis=1))
-        error = (1 / (1 + np.exp(-np.clip(raw, -500, 500))) - labels) / len(labels)
-        slope = x.T @ error
-        slopes = [np.array([error.sum()]), slope + decay * w, x.T @ (error[:, None] * xv) - slope[:, None] * v + decay * v]
-        for p, g, m, s in zip(params, slopes, mean, square):
-            m += 0.1 * (g - m)
-            s += 0.001 * (g * g - s)
-            p -= 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
-    return ToxicityModel(float(params[0][0]), params[1], params[2], {int(t): i for i, t in enumerate(kept)})
+    table[:, 1:] = rng.normal(0, 0.05, (SLOTS, FACTORS))
+    bias = float(np.log(toxic / (len(labels) - toxic)))
+    order = rng.permutation(len(texts))
+    batches = [_Batch.of([texts[i] for i in order[a : a + BATCH]], labels[order[a : a + BATCH]]) for a in range(0, len(order), BATCH)]
+    for done in range(passes):
+        rate = 1 - done / passes
+        for k in rng.permutation(len(batches)):
+            b = batches[k]
+            own, x = table[b.slots], inputs[b.slots]
+            terms = (own * x)[b.held]
+            sums = np.add.reduceat(terms, b.text_starts)
+            squares = np.add.reduceat((terms[:, 1:] ** 2).sum(axis=1), b.text_starts)
+            raw = bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - squares)
+            error = ((_logistic(raw) - b.labels) / len(b.labels)).astype(np.float32)[:, None]
+            slopes = np.add.reduceat(np.hstack([error, error * sums[:, 1:]])[b.holders], b.slot_starts)
+            slopes[:, 1:] -= slopes[:, :1] * own[:, 1:] * x  # a term makes no pair with itself
+            slopes *= x
+            slopes /= max(1.0, float(np.sqrt((slopes**2).sum())))
+            table[b.slots] = own - rate * (slopes + decay * own)
+            bias -= rate * float(error.sum())
+    return ToxicityModel(bias, table * inputs)
 
 
 def fit_toxicity(
@@ -120,6 +147,7 @@ def fit_toxicity(
     ``usable`` is a condition on the labels' id.  The documents with the least
     hash of their id are taken, so every run and order of rows gives the same.
     Rows without an id or label are left out; an id with both labels is toxic.
+    A text of any length comes to the driver as its distinct slots, at most 1 MB.
     """
     known = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col("toxic").cast("int"))
     known = known.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & (F.lit(True) if usable is None else usable))
@@ -129,7 +157,7 @@ def fit_toxicity(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in small_batches(batches):
-            terms = pa.array([np.array(text_terms(t or ""), "<u4").tobytes() for t in b.column(2).to_pylist()], pa.binary())
+            terms = pa.array([text_terms(t or "").astype("<u4").tobytes() for t in b.column(2).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), terms], ["doc_id", "toxic", "terms"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -145,6 +173,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """``docs`` with the model's score of ``text_col`` as ``score_col``, which replaces one of that name.
 
     A NULL text counts as empty and scores what the model gives without terms.
+    Rows that repeat are each scored; an empty table gives no rows; a text of any
+    length is scored whole.
     """
     kept = docs.drop(score_col)
     at = kept.columns.index(text_col)

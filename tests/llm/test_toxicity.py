@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from coursepulse.llm import queries
-from coursepulse.llm.toxicity import fit, fit_toxicity, score_toxicity, text_terms
+from coursepulse.llm.toxicity import SLOTS, ToxicityModel, fit, fit_toxicity, score_toxicity, text_terms
 
 
 def test_pairs_of_terms_decide():
@@ -21,12 +22,35 @@ def test_pairs_of_terms_decide():
         words = [f"w{rng.randrange(80)}x" for _ in range(30)] + ["badword"] * insult + ["thosepeople"] * group
         texts.append(" ".join(words))
         labels.append(insult & group)
-    terms = [np.array(text_terms(t), np.int64) for t in texts]
+    terms = [text_terms(t) for t in texts]
     model = fit(terms[:800], np.array(labels[:800]))
     right = [(model.score(t) >= 0.5) == y for t, y in zip(texts[800:], labels[800:])]
     assert np.mean(right) > 0.98
 
 
+def test_pairs_of_terms_that_say_nothing_alone():
+    # Made up: toxic if exactly one of two words is there, so each word is as frequent in both labels.
+    rng = random.Random(2)
+    texts, labels = [], []
+    for i in range(3000):
+        first, second = i % 2, i // 2 % 2
+        words = [f"w{rng.randrange(80)}x" for _ in range(30)] + ["badword"] * first + ["thosepeople"] * second
+        texts.append(" ".join(words))
+        labels.append(first ^ second)
+    model = fit([text_terms(t) for t in texts[:2400]], np.array(labels[:2400]))
+    right = [(model.score(t) >= 0.5) == y for t, y in zip(texts[2400:], labels[2400:])]
+    assert np.mean(right) > 0.95
+
+
+def test_score_is_the_sum_over_terms_and_pairs():
+    rng = np.random.default_rng(3)
+    model = ToxicityModel(0.3, rng.normal(0, 0.2, (SLOTS, 5)).astype(np.float32))
+    for text in ("", "one", "Two words, two", "the quick brown fox jumps over the lazy dog"):
+        rows = [model.table[t].astype(float) for t in text_terms(text)]
+        raw = 0.3 + sum(r[0] for r in rows) + sum(a[1:] @ b[1:] for a, b in combinations(rows, 2))
+        assert abs(model.score(text) - 1 / (1 + np.exp(-raw))) < 1e-9
+
+
 def test_held_out_accuracy(spark, tables_dir):
     scored = queries.toxicity_job(spark, os.path.join(os.path.dirname(tables_dir), "sf0.1"))
     labels = spark.read.parquet(os.path.join(os.path.dirname(tables_dir), "sf0.1", "labels.parquet"))
