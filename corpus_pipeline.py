@@ -67,7 +67,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     # The mixture adds columns of its own, so all that it does not need travel in one.
     packed = docs.select("doc_id", "text", "source", F.struct(F.lit(0).alias("_"), *others).alias("others"))
     mixed = mixed_documents(draw_mixture(packed, shards=shards)).repartition(shards, "shard").sortWithinPartitions("shard", "place")
-    return _with_length(mixed.select(*(F.col("others")[c] if c in others else F.col(c) for c in docs.columns)))
+    return _with_length(mixed.select(*(F.col("others")[c].alias(c) if c in others else F.col(c) for c in docs.columns)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
