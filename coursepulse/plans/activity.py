@@ -31,13 +31,23 @@ def course_weekly_activity(logs: DataFrame) -> DataFrame:
     )
 
 
+def _without_repeats(logs: DataFrame, used: list[str]) -> DataFrame:
+    """The ``used`` columns of each different row of ``logs``.
+
+    The other columns only tell rows apart, so they are shuffled as a digest.
+    """
+    # JSON leaves NULL fields out and names the others, so different rows have different texts.
+    others = F.to_json(F.struct(*[c for c in logs.columns if c not in used]))
+    return logs.select(*used, F.unhex(F.md5(others)).alias("_others")).distinct().select(*used)
+
+
 def student_course_summary(logs: DataFrame) -> DataFrame:
     """One line per student and course over the de-duplicated rows.
 
     ``grade`` is the pair's valid grade when it has exactly one distinct valid
     grade (least equals greatest), else NULL.
     """
-    rows = _pairs(logs.distinct())
+    rows = _without_repeats(_pairs(logs), ["userid", "courseid", "num_week", "s_all", "namer_level"])
     grade = F.when(is_valid_grade(F.col("namer_level")), F.col("namer_level"))
     return rows.groupBy("userid", "courseid").agg(
         F.count_distinct("num_week").alias("n_weeks"),
@@ -82,12 +92,10 @@ def activity_spikes(logs: DataFrame, min_weeks: int = 4, factor: float = 3.0, fl
     gathered into one task: adaptive execution splits a skewed join
     partition.
     """
-    rows = logs.distinct().where(
-        F.col("userid").isNotNull()
-        & F.col("courseid").isNotNull()
-        & F.col("num_week").isNotNull()
-        & F.col("s_all").isNotNull()
-    ).select("userid", "courseid", "num_week", "s_all")
+    rows = _without_repeats(
+        _pairs(logs).where(F.col("num_week").isNotNull() & F.col("s_all").isNotNull()),
+        ["userid", "courseid", "num_week", "s_all"],
+    )
     per_pair = (
         rows.groupBy("userid", "courseid")
         .agg(F.avg("s_all").alias("base_avg"), F.count("*").alias("_n"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from coursepulse.plans import cleaning, departments, jobs, reports
+from coursepulse.plans import activity, cleaning, departments, jobs, reports
 from coursepulse.schemas import DEPARTMENT_SCHEMA, LOG_COLUMN_NAMES, RAW_LOG_SCHEMA
 
 SHOWN = [
@@ -141,3 +141,14 @@ def test_report_answers_every_task_in_full(spark, logs, depts, tmp_path):
         "8_department_most_excellent": [(None, "Alpha", "1")],
         "8_department_most_failing": [(None, "Beta", "1")],
     }
+
+
+def test_spikes_leave_out_only_exact_repeats(spark):
+    """Rows that differ in one text, or in which of two texts is missing, all count."""
+    def row(week, s_all, **others):
+        values = {"courseid": 1, "userid": 1, "num_week": week, "s_all": s_all} | others
+        return tuple(values.get(c) for c in LOG_COLUMN_NAMES)
+
+    quiet = [row(1, 0), row(1, 0), row(1, 0, leveled="x"), row(1, 0, date_vatt="x"), row(1, 0, date_vatt="")]
+    found = activity.activity_spikes(spark.createDataFrame([*quiet, row(2, 100), row(2, 100)], RAW_LOG_SCHEMA))
+    assert rows(found) == [(1, 1, 2, 100, 20.0)]

@@ -68,3 +68,9 @@ def test_dropout_window_runs_after_aggregation(spark, tables_dir):
 def test_distinct_sketches_use_object_buffers(spark, tables_dir):
     p = plan(approx.approx_students_per_grade(read_logs(spark, tables_dir)))
     assert "ObjectHashAggregate" in p and "partial_hll_sketch_agg" in p
+
+
+def test_spikes_shuffle_a_digest_of_the_columns_they_do_not_return(spark, tables_dir):
+    p = plan(activity.activity_spikes(read_logs(spark, tables_dir)))
+    keys = [line for line in p.splitlines() if "HashAggregate(keys=" in line]
+    assert keys and not any("name_vatt" in line or "date_vatt" in line for line in keys)
