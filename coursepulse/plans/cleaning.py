@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursepulse.functions.decimals import repair_decimal_comma, strict_real
+from coursepulse.operators.parts import blocks_of, dealt_by
 from coursepulse.schemas import ACTION_AVG_COLUMNS, AVG_COLUMNS, LOG_COLUMN_NAMES, OVERALL_AVG_COLUMN
 from coursepulse.session import new_work_path
 from coursepulse.sources.sinks import read_back, write_table
@@ -123,7 +124,7 @@ def sample_rows(df: DataFrame, n: int = 5, seed: int | None = None, position: Se
 
 def dedupe(df: DataFrame) -> DataFrame:
     """One row per distinct combination of all column values (NULLs equal)."""
-    return df.distinct()
+    return dealt_by(df, df.columns, blocks_of(df)).distinct()
 
 
 def persist_clean(spark: SparkSession, logs: DataFrame, path: str | None = None) -> DataFrame:
