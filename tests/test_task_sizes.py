@@ -20,7 +20,7 @@ def merged(logs, lines):
     return loading.replace_exported_keys(loading.flag_candidates(logs, lines))[0]
 
 
-@pytest.mark.parametrize("find", [cleaning.dedupe])
+@pytest.mark.parametrize("find", [cleaning.dedupe, models.pair_features, models.pair_grades])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, tables_dir, find):
     plan = plan_of(find(read_logs(spark, tables_dir)))
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
