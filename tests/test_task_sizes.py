@@ -26,3 +26,15 @@ def test_rows_are_dealt_out_before_they_are_grouped(spark, tables_dir, find):
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
 
 
+def test_only_lines_of_broken_records_are_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n" + "".join(f'{i},"A\n{i}"\n' for i in range(60_000)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 100_000)  # as if there were far more such records
+    try:
+        records = read_csv_records(spark, str(tmp_path))
+        assert "SortMergeJoin" not in plan_of(records)
+        assert records.count() == 60_001
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
