@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions import csvline
 from coursepulse.functions.decimals import convertible_real, lenient_real
+from coursepulse.operators.parts import blocks_of, dealt_by
 from coursepulse.plans.quality import table_row_counts
 from coursepulse.schemas import (
     ACTION_AVG_COLUMNS,
@@ -393,6 +394,7 @@ def replace_exported_keys(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     the other keys, each once.
     """
     good, bad = _split_flagged(flagged)
+    good = dealt_by(good, KEY_COLUMNS, blocks_of(flagged))
     others = F.struct(*[c for c in LOG_COLUMN_NAMES if c not in KEY_COLUMNS])
     latest = good.where(F.col("_from_line") == 1).groupBy(*KEY_COLUMNS).agg(F.max_by(others, _latest_line_order()).alias("_w"))
     loaded = good.where(F.col("_from_line") == 0).select(*LOG_COLUMN_NAMES).distinct()

@@ -26,6 +26,11 @@ def test_rows_are_dealt_out_before_they_are_grouped(spark, tables_dir, find):
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
 
 
+def test_merge_deals_rows_out_once(spark, tables_dir):
+    plan = plan_of(merged(read_logs(spark, tables_dir), read_log_lines(spark, tables_dir)))
+    assert "Exchange" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_only_lines_of_broken_records_are_shuffled(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,name\n" + "".join(f'{i},"A\n{i}"\n' for i in range(60_000)))
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
