@@ -17,7 +17,6 @@ number of lines, not of files.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -404,6 +403,7 @@ def replace_exported_keys(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _merge_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     good, quarantined = _split_flagged(flagged)
+    good = dealt_by(good, KEY_COLUMNS, blocks_of(flagged))
     order = F.struct(
         F.col("_from_line"),
         F.col("file_modified"),
@@ -434,16 +434,14 @@ def upsert_candidates(logs: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
 def upsert_clean_logs(spark: SparkSession, logs: DataFrame, lines: DataFrame, path: str | None = None) -> DataFrame:
     """Write the merged cleaned table and its quarantine; return the table as read back.
 
-    The flagged candidates feed both writes and are kept between them.
+    The flagged candidates feed both writes and are stored between them.
     """
     target = path or new_work_path(spark, "clean_logs_merged")
-    flagged = flag_candidates(logs, lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        merged, quarantined = _merge_flagged(flagged)
-        write_table(merged, f"{target}/user_logs")
-        write_table(quarantined, f"{target}/quarantine")
-    finally:
-        flagged.unpersist()
+    flagged = store(flag_candidates(logs, lines), "merge_candidates")
+    merged, quarantined = _merge_flagged(flagged.df)
+    write_table(merged, f"{target}/user_logs")
+    write_table(quarantined, f"{target}/quarantine")
+    flagged.drop()
     return read_back(spark, f"{target}/user_logs")
 
 

@@ -43,3 +43,13 @@ def test_only_lines_of_broken_records_are_shuffled(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_ordinary_lines_are_known_as_good_by_one_pattern(spark):
+    """Made-up lines: the pattern accepts the common good ones and no bad one."""
+    good = ['5, -7 ,,5,"1,5"', "5,5,5,5,5"]
+    unsure = ["x,5,5,5,5", " ,5,5,5,5", "99999999999,5,5,5,5", '"5",5,5,5,5', "5,5,5,5", '5,5,5,5,a"b', f"5,5,5,5,{'a' * 256}"]
+    n, places = len(LOG_COLUMN_NAMES), [LOG_COLUMN_NAMES.index(c) for c in INTEGER_LOG_COLUMNS]
+    rows = [(line + "," * (n - 5), line in good) for line in good + unsure]
+    found = spark.createDataFrame(rows, "line string, good boolean").select(
+        "good", csvline.surely_good(F.col("line"), n, places).alias("sure")
+    )
+    assert all(r["good"] == r["sure"] for r in found.collect())
