@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from coursepulse.functions import csvline
 from coursepulse.plans import cleaning, loading, models
-from coursepulse.schemas import INTEGER_LOG_COLUMNS, LOG_COLUMN_NAMES
+from coursepulse.schemas import EXPORT_LINE_SCHEMA, INTEGER_LOG_COLUMNS, LOG_COLUMN_NAMES
 from coursepulse.sources.csv_files import read_csv_records
 from coursepulse.sources.tables import read_log_lines, read_logs
+from coursepulse.streaming.exports import read_landed_lines
 
 
 def plan_of(df) -> str:
@@ -53,3 +56,17 @@ def test_ordinary_lines_are_known_as_good_by_one_pattern(spark):
         "good", csvline.surely_good(F.col("line"), n, places).alias("sure")
     )
     assert all(r["good"] == r["sure"] for r in found.collect())
+
+
+def test_lines_of_one_landed_file_go_to_all_cores(spark, tmp_path):
+    rows = [("a.csv", datetime(2025, 5, 1), n, "5") for n in range(1, 2001)]
+    spark.createDataFrame(rows, EXPORT_LINE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    counts = []
+
+    def count(batch, _):
+        counts.extend(r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    stream = read_landed_lines(spark, str(tmp_path / "landing")).writeStream.foreachBatch(count)
+    stream.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert sum(counts) == 2000 and len(counts) >= spark.sparkContext.defaultParallelism
+    assert max(counts) < 2000 / 4
